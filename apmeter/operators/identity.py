@@ -7,6 +7,8 @@ so the canonical name of a user is its most frequent exact spelling.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import unicodedata
 
 import pandas as pd
@@ -128,20 +130,18 @@ def tied_user_names(df: DataFrame) -> DataFrame:
     )
 
 
-def _nfc_fold(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", s).strip().lower()
-
-
-@F.pandas_udf(StringType())
-def normalize_spelling(names: pd.Series) -> pd.Series:
-    """Unicode NFC, outer white space trimmed, lower-cased.
+def spelling_normalizer() -> Callable[[Column], Column]:
+    """Unicode NFC, outer white space trimmed, lower-cased, as a pandas UDF.
 
     Spark has no Unicode normalization built in, so this one step runs as an
-    Arrow-batched pandas UDF.  Callers apply it to distinct spellings only.
+    Arrow-batched pandas UDF; callers apply it to distinct spellings only.
+    The function is built here so that it ships to workers by value.
     """
-    return names.map(_nfc_fold)
+
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+
+    return F.pandas_udf(fold, StringType())
 
 
 def normalized_name_counts(df: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def normalized_name_counts(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
-        raw.withColumn("user_name", normalize_spelling("user_name"))
+        raw.withColumn("user_name", spelling_normalizer()("user_name"))
         .groupBy("user_num_id", "user_name")
         .agg(F.sum("n").alias("n_records"))
     )
