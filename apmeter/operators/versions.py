@@ -57,3 +57,10 @@ LATEST_CTE = """latest AS (
 DEDUP_TRAFFIC_RECORDS_SQL = "SELECT DISTINCT * FROM traffic_records"
 
 LATEST_RECORD_VERSIONS_SQL = f"WITH {LATEST_CTE} SELECT * FROM latest"
+
+# Latest versions with resolved user numbers, as CTEs ``latest``, ``ltok`` and ``lusr``.
+LATEST_USERS_CTE = f"""{LATEST_CTE}, ltok AS (
+  SELECT *, string_split(rtrim(user_id, '_'), '_') AS toks FROM latest
+), lusr AS (
+  SELECT *, toks[3] AS user_num_id FROM ltok WHERE user_id IS NOT NULL AND len(toks) >= 3
+)"""
