@@ -39,3 +39,16 @@ def unit_xyz(lat: Column | str, lon: Column | str) -> tuple[Column, Column, Colu
 def valid_coordinates(lat: Column | str, lon: Column | str) -> Column:
     """True when latitude lies in [-90, 90] and longitude in [-180, 180]."""
     return _col(lat).between(-90.0, 90.0) & _col(lon).between(-180.0, 180.0)
+
+
+# The same distance as a DuckDB expression, for independent checks.
+HAVERSINE_SQL = """(2 * 6371000 * atan2(sqrt(CASE WHEN {a} > 1 THEN 1 ELSE {a} END),
+                     sqrt(1 - CASE WHEN {a} > 1 THEN 1 ELSE {a} END)))"""
+HAV_A_SQL = ("(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+             " * pow(sin(radians({lon2} - {lon1}) / 2), 2))")
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The haversine distance in metres as a DuckDB expression."""
+    a = HAV_A_SQL.format(lat1=lat1, lon1=lon1, lat2=lat2, lon2=lon2)
+    return HAVERSINE_SQL.format(a=a)

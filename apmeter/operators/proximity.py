@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apmeter.functions.geo import EARTH_RADIUS_M, haversine_m, unit_xyz
+from apmeter.functions.geo import EARTH_RADIUS_M, haversine_m, haversine_sql, unit_xyz
 from apmeter.functions.timeparts import utc_day
 from apmeter.operators.graph import connected_components
 from apmeter.plans.storage import checkpointed
@@ -420,3 +420,158 @@ def moving_devices(df: DataFrame) -> DataFrame:
         .agg(F.max(haversine_m("latitude", "longitude", "o_lat", "o_lon")).alias("max_span_m"))
     )
     return counts.join(span, "device_id", "left").select("device_id", "n_positions", "max_span_m")
+
+
+# DuckDB statements of the same results over views named like the tables.
+# They pair every two positions directly, independent of the grid above.
+_HAV = haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+_POS_CTE = """p AS (
+  SELECT device_id, latitude, longitude, count(*) AS n FROM traffic_records
+  WHERE device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL)"""
+_PAIRS_CTE = f"""{_POS_CTE}, pr AS (
+  SELECT a.device_id, b.device_id AS other_device_id, a.n * b.n AS w, {_HAV} AS d
+  FROM p a JOIN p b ON a.device_id <> b.device_id)"""
+_DEVS_CTE = "devs AS (SELECT DISTINCT device_id FROM traffic_records WHERE device_id IS NOT NULL)"
+
+DEVICE_PAIR_DISTANCES_SQL = f"""
+WITH r AS (
+  SELECT device_id, latitude, longitude FROM traffic_records
+  WHERE device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND date IS NOT NULL
+    AND CAST(date AT TIME ZONE 'UTC' AS DATE) = DATE '2026-03-02')
+SELECT a.device_id, b.device_id AS other_device_id, {_HAV} AS distance_m
+FROM r a JOIN r b ON a.device_id <> b.device_id
+"""
+
+DEVICE_PAIRS_WITHIN_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT device_id, other_device_id, distance_m FROM (
+  SELECT device_id, other_device_id, d AS distance_m, unnest(range(w)) AS copy FROM pr WHERE d < 1500)
+"""
+
+DEVICE_GROUPS_SQL = f"""
+WITH {_PAIRS_CTE}, {_DEVS_CTE},
+ex AS (SELECT device_id, other_device_id FROM (
+  SELECT device_id, other_device_id, unnest(range(w)) AS copy FROM pr WHERE d < 1500)),
+lists AS (SELECT device_id, list(other_device_id ORDER BY other_device_id) AS local_group FROM ex GROUP BY device_id)
+SELECT device_id, coalesce(local_group, []::VARCHAR[]) AS local_group
+FROM devs LEFT JOIN lists USING (device_id)
+WHERE (SELECT count(*) FROM devs) >= 2
+"""
+
+DEVICE_GROUPS_DISTINCT_SQL = f"""
+WITH {_PAIRS_CTE}, {_DEVS_CTE},
+ex AS (SELECT DISTINCT device_id, other_device_id FROM pr WHERE d < 1500),
+lists AS (SELECT device_id, list(other_device_id ORDER BY other_device_id) AS local_group FROM ex GROUP BY device_id)
+SELECT device_id, coalesce(local_group, []::VARCHAR[]) AS local_group
+FROM devs LEFT JOIN lists USING (device_id)
+WHERE (SELECT count(*) FROM devs) >= 2
+"""
+
+DEVICE_NEIGHBOR_COUNTS_SQL = f"""
+WITH {_PAIRS_CTE},
+c AS (SELECT device_id, count(DISTINCT other_device_id) AS k FROM pr WHERE d < 1500 GROUP BY device_id),
+r AS (SELECT device_id, count(*) AS n_records FROM traffic_records WHERE device_id IS NOT NULL GROUP BY ALL)
+SELECT device_id, coalesce(k, 0) AS n_neighbors, n_records FROM r LEFT JOIN c USING (device_id)
+"""
+
+DEVICE_GROUPS_BY_AREA_SQL = f"""
+WITH {_PAIRS_CTE}, {_DEVS_CTE},
+rad AS (SELECT d.device_id, coalesce(a.locality_m * 1.5, 1500.0) AS radius_m
+        FROM devs d LEFT JOIN access_points a USING (device_id)),
+ex AS (SELECT DISTINCT pr.device_id, pr.other_device_id FROM pr JOIN rad USING (device_id) WHERE pr.d < rad.radius_m),
+lists AS (SELECT device_id, list(other_device_id ORDER BY other_device_id) AS local_group FROM ex GROUP BY device_id)
+SELECT device_id, radius_m, coalesce(local_group, []::VARCHAR[]) AS local_group
+FROM rad LEFT JOIN lists USING (device_id)
+"""
+
+_DAILY_LISTS_CTE = f"""dp AS (
+  SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, device_id, latitude, longitude FROM traffic_records
+  WHERE date IS NOT NULL AND device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL),
+dd AS (
+  SELECT DISTINCT CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, device_id FROM traffic_records
+  WHERE date IS NOT NULL AND device_id IS NOT NULL),
+dpr AS (
+  SELECT DISTINCT a.day, a.device_id, b.device_id AS other_device_id
+  FROM dp a JOIN dp b ON a.day = b.day AND a.device_id <> b.device_id WHERE {_HAV} < 1500),
+dl AS (SELECT day, device_id, list(other_device_id ORDER BY other_device_id) AS local_group FROM dpr GROUP BY ALL),
+daily AS (
+  SELECT day, device_id, coalesce(local_group, []::VARCHAR[]) AS local_group
+  FROM dd LEFT JOIN dl USING (day, device_id))"""
+
+DEVICE_GROUPS_PER_DAY_SQL = f"WITH {_DAILY_LISTS_CTE} SELECT day, device_id, local_group FROM daily"
+
+DEVICE_GROUP_CHANGES_SQL = f"""
+WITH {_DAILY_LISTS_CTE}, ch AS (
+  SELECT t.device_id, t.day,
+         list_filter(t.local_group, lambda x: NOT list_contains(y.local_group, x)) AS added,
+         list_filter(y.local_group, lambda x: NOT list_contains(t.local_group, x)) AS removed
+  FROM daily t JOIN daily y ON y.device_id = t.device_id AND y.day = t.day - INTERVAL 1 DAY)
+SELECT device_id, day, added, removed FROM ch WHERE len(added) > 0 OR len(removed) > 0
+"""
+
+_DEVICE_DIST_CTE = f"""{_PAIRS_CTE},
+dd AS (SELECT device_id, other_device_id, min(d) AS distance_m FROM pr GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY distance_m, other_device_id) AS rank FROM dd)"""
+
+DEVICE_NEAREST_NEIGHBOR_SQL = f"""
+WITH {_DEVICE_DIST_CTE}, locs AS (SELECT DISTINCT device_id FROM p)
+SELECT device_id, other_device_id AS nearest_device_id, distance_m
+FROM locs LEFT JOIN (SELECT * FROM rk WHERE rank = 1) USING (device_id)
+"""
+
+DEVICE_K_NEAREST_SQL = f"""
+WITH {_DEVICE_DIST_CTE}
+SELECT device_id, CAST(rank AS INTEGER) AS rank, other_device_id AS neighbor_id, distance_m FROM rk WHERE rank <= 5
+"""
+
+PROXIMITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_PAIRS_CTE}, {_DEVS_CTE},
+links AS (SELECT DISTINCT device_id, other_device_id FROM pr WHERE d < 1500),
+reach(device_id, member) AS (
+  SELECT device_id, device_id FROM devs
+  UNION
+  SELECT r.device_id, l.other_device_id FROM reach r JOIN links l ON l.device_id = r.member)
+SELECT device_id, min(member) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY device_id
+"""
+
+DEVICE_DENSITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_POS_CTE},
+pp AS (
+  SELECT a.device_id, a.latitude, a.longitude, b.device_id AS o_dev, b.latitude AS o_lat, b.longitude AS o_lon,
+         {_HAV} AS d
+  FROM p a JOIN p b ON NOT (a.device_id = b.device_id AND a.latitude = b.latitude AND a.longitude = b.longitude)
+  WHERE {_HAV} < 1500),
+pts AS (
+  SELECT p.device_id, p.latitude, p.longitude,
+         1 + (SELECT count(*) FROM pp WHERE pp.device_id = p.device_id AND pp.latitude = p.latitude
+              AND pp.longitude = p.longitude) >= 5 AS is_core
+  FROM p),
+core AS (SELECT device_id, latitude, longitude FROM pts WHERE is_core),
+cl AS (
+  SELECT pp.* FROM pp
+  JOIN core a ON a.device_id = pp.device_id AND a.latitude = pp.latitude AND a.longitude = pp.longitude
+  JOIN core b ON b.device_id = pp.o_dev AND b.latitude = pp.o_lat AND b.longitude = pp.o_lon),
+reach(device_id, latitude, longitude, m_dev, m_lat, m_lon) AS (
+  SELECT device_id, latitude, longitude, device_id, latitude, longitude FROM core
+  UNION
+  SELECT r.device_id, r.latitude, r.longitude, cl.o_dev, cl.o_lat, cl.o_lon FROM reach r
+  JOIN cl ON cl.device_id = r.m_dev AND cl.latitude = r.m_lat AND cl.longitude = r.m_lon),
+core_cluster AS (SELECT device_id, latitude, longitude, min(m_dev) AS cluster_id FROM reach GROUP BY ALL),
+border AS (
+  SELECT pp.device_id, pp.latitude, pp.longitude, c.cluster_id,
+         row_number() OVER (PARTITION BY pp.device_id, pp.latitude, pp.longitude ORDER BY pp.d, c.cluster_id) AS k
+  FROM pp
+  JOIN pts n ON n.device_id = pp.device_id AND n.latitude = pp.latitude AND n.longitude = pp.longitude AND NOT n.is_core
+  JOIN core_cluster c ON c.device_id = pp.o_dev AND c.latitude = pp.o_lat AND c.longitude = pp.o_lon)
+SELECT pts.device_id, pts.latitude, pts.longitude, coalesce(cc.cluster_id, b.cluster_id) AS cluster_id, pts.is_core
+FROM pts
+LEFT JOIN core_cluster cc USING (device_id, latitude, longitude)
+LEFT JOIN (SELECT * FROM border WHERE k = 1) b USING (device_id, latitude, longitude)
+"""
+
+MOVING_DEVICES_SQL = f"""
+WITH {_POS_CTE}, c AS (SELECT device_id, count(*) AS n_positions FROM p GROUP BY ALL HAVING count(*) >= 2)
+SELECT c.device_id, c.n_positions, max({_HAV}) AS max_span_m
+FROM c JOIN p a ON a.device_id = c.device_id JOIN p b ON b.device_id = c.device_id
+GROUP BY c.device_id, c.n_positions
+"""

@@ -172,3 +172,38 @@ def landing_verdicts(landing: DataFrame) -> DataFrame:
 
 
 __all__ = ["LANDING_SCHEMA", "traffic_quality_summary", "coordinate_violations", "conform_traffic", "landing_verdicts"]
+
+
+# DuckDB statements of the same results over views named like the tables.
+_COLS = ["record_id", "date", "device_id", "longitude", "latitude", "time_spent", "user_id", "traffic_in",
+         "traffic_out", "payment", "price_in", "price_out", "received_at"]
+_RULES = {
+    "latitude": "latitude NOT BETWEEN -90 AND 90",
+    "longitude": "longitude NOT BETWEEN -180 AND 180",
+    "time_spent": "time_spent < 0",
+    "traffic_in": "traffic_in < 0",
+    "traffic_out": "traffic_out < 0",
+    "payment": "payment < 0",
+    "price_in": "price_in < 0",
+    "price_out": "price_out < 0",
+    "user_id": "len(string_split(rtrim(user_id, '_'), '_')) < 3",
+    "received_at": "received_at < date",
+    "record_id": "record_id IN (SELECT record_id FROM traffic_records GROUP BY record_id HAVING count(*) > 1)",
+}
+TRAFFIC_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_RULES.get(c, 'false')}) AS n_invalid FROM traffic_records"
+    for c in _COLS
+)
+
+COORDINATE_VIOLATIONS_SQL = """
+WITH r AS (SELECT * FROM traffic_records
+           WHERE device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT record_id, device_id, latitude, longitude,
+       CASE WHEN latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180 THEN 'out_of_range'
+            ELSE 'swapped' END AS reason
+FROM r
+WHERE latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180
+   OR (latitude <> longitude AND EXISTS (
+        SELECT 1 FROM r o WHERE o.device_id = r.device_id AND o.latitude = r.longitude AND o.longitude = r.latitude))
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apmeter.functions.geo import haversine_m
+from apmeter.functions.geo import haversine_m, haversine_sql
 from apmeter.operators.proximity import positions
+from apmeter.operators.versions import LATEST_CTE
 
 
 def unregistered_devices(df: DataFrame, access_points: DataFrame) -> DataFrame:
@@ -37,3 +38,32 @@ def retired_device_traffic(df: DataFrame, access_points: DataFrame) -> DataFrame
     return rows.groupBy("device_id", "retired_at").agg(
         F.count(F.lit(1)).alias("n_records"), F.max("date").alias("last_date")
     )
+
+
+# DuckDB statements of the same results over views named like the tables.
+UNREGISTERED_DEVICES_SQL = """
+SELECT device_id, count(*) AS n_records, min(date) AS first_date, max(date) AS last_date
+FROM traffic_records t
+WHERE device_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM access_points a WHERE a.device_id = t.device_id)
+GROUP BY ALL
+"""
+
+REGISTRY_POSITION_DRIFT_SQL = f"""
+WITH p AS (
+  SELECT device_id, latitude, longitude, count(*) AS n FROM traffic_records
+  WHERE device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT p.device_id, p.latitude, p.longitude, p.n AS n_records,
+         {haversine_sql('p.latitude', 'p.longitude', 'a.latitude', 'a.longitude')} AS distance_m
+  FROM p JOIN access_points a ON a.device_id = p.device_id
+  WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL)
+SELECT * FROM d WHERE distance_m > 500
+"""
+
+RETIRED_DEVICE_TRAFFIC_SQL = f"""
+WITH {LATEST_CTE}
+SELECT l.device_id, a.retired_at, count(*) AS n_records, max(l.date) AS last_date
+FROM latest l JOIN access_points a ON a.device_id = l.device_id
+WHERE a.retired_at IS NOT NULL AND l.date >= a.retired_at
+GROUP BY ALL
+"""
