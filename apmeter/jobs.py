@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apmeter.operators import activity, billing, identity, proximity, quality, registry, sketches, versions
-from apmeter.sources import read_access_points, read_landing, read_tariffs, read_traffic
+from apmeter.plans.storage import scratch_path
+from apmeter.sources import read_access_points, read_landing, read_tariffs, read_traffic, read_user_directory
 
 
 def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,3 +270,55 @@ def device_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.moving_devices(_traffic(spark, data_dir))
+
+
+# Jobs that write tables under the session's checkpoint folder
+
+
+def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.plans.report import traffic_report as run
+
+    return run(_traffic(spark, data_dir), scratch_path(spark, "traffic-report"))
+
+
+def ingest_traffic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.plans.ingest import ingest_landing
+
+    return ingest_landing(read_landing(spark, data_dir), scratch_path(spark, "landing-ingest"))
+
+
+def publish_traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.plans.records import publish_by_day
+
+    return publish_by_day(_traffic(spark, data_dir), scratch_path(spark, "traffic-by-day"))
+
+
+def dedup_traffic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.plans.records import write_deduplicated
+
+    return write_deduplicated(_traffic(spark, data_dir), scratch_path(spark, "traffic-dedup"))
+
+
+def latest_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.plans.records import latest_record_table as run
+
+    return run(spark, _traffic(spark, data_dir), scratch_path(spark, "record-table"))
+
+
+def incremental_payment_check(spark: SparkSession, data_dir: str, n_runs: int = 4) -> DataFrame:
+    """Verdicts kept current over ``n_runs`` runs of increasing arrival time."""
+    from apmeter.plans.records import IncrementalPaymentCheck, arrival_cutoffs
+
+    traffic = _traffic(spark, data_dir)
+    job = IncrementalPaymentCheck(spark, scratch_path(spark, "incremental-payments"))
+    for cut in arrival_cutoffs(traffic, n_runs):
+        job.run(traffic, cut)
+    return job.verdicts()
+
+
+def upsert_user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.plans.directory import upsert_user_directory as run
+
+    return run(
+        spark, _traffic(spark, data_dir), scratch_path(spark, "user-directory"), seed=read_user_directory(spark, data_dir)
+    )

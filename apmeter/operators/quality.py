@@ -156,8 +156,11 @@ def conform_traffic(landing: DataFrame) -> DataFrame:
     return staged.select("file_name", "line_no", *[_typed_value(src, dest) for src, dest in SOURCE_FIELD_NAMES])
 
 
-def landing_verdicts(landing: DataFrame) -> DataFrame:
-    """Typed rows plus ``status`` and the first failing source field as ``reason``."""
+def landing_verdicts(landing: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Typed rows plus ``status`` and the first failing source field as ``reason``.
+
+    With ``keep_raw`` the raw source fields come along as ``raw_<name>``.
+    """
     staged = _parsed_fields(landing)
     reason = F.lit(None).cast("string")
     for src, _ in reversed(SOURCE_FIELD_NAMES):
@@ -168,6 +171,7 @@ def landing_verdicts(landing: DataFrame) -> DataFrame:
         *[_typed_value(src, dest) for src, dest in SOURCE_FIELD_NAMES],
         F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
         reason.alias("reason"),
+        *([F.col(src).alias(f"raw_{src}") for src, _ in SOURCE_FIELD_NAMES] if keep_raw else []),
     )
 
 
