@@ -121,7 +121,7 @@ def _parsed_fields(landing: DataFrame) -> DataFrame:
     ok["date"] = t("date").rlike(_TIMESTAMP) & _utc_timestamp(t("date")).isNotNull()
     ok["device_id"] = F.lit(True)
     for src, lo, hi in (("longitude", -180.0, 180.0), ("lattitude", -90.0, 90.0)):
-        ok[src] = t(src).rlike(_NUMBER) & t(src).cast("double").between(lo, hi)
+        ok[src] = t(src).rlike(_NUMBER) & t(src).try_cast("double").between(lo, hi)
     ok["user_id"] = F.size(user_id_tokens(t("user_id"))) >= 3
     for src, dtype in _DECIMAL_FIELDS.items():
         ok[src] = t(src).rlike(_NUMBER) & _fits_decimal(t(src), dtype.precision, dtype.scale)
@@ -135,7 +135,7 @@ def _typed_value(src: str, dest: str) -> Column:
     if dest == "date":
         value = _utc_timestamp(t)
     elif dest in ("latitude", "longitude"):
-        value = t.cast("double")
+        value = t.try_cast("double")
     elif dest in ("device_id", "user_id"):
         value = t
     else:
