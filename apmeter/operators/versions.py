@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from apmeter.schema import TRAFFIC_COLUMNS
 
 
+# Columns that order otherwise tied versions of a record, most significant first.
+TIE_BREAK = ["date", "device_id", "longitude", "latitude", "time_spent", "user_id",
+             "traffic_in", "traffic_out", "price_in", "price_out"]
+
+
 def dedup_records(df: DataFrame) -> DataFrame:
     """One copy of each exactly repeated row (NULL equals NULL); corrections stay.
 
@@ -27,9 +32,12 @@ def latest_versions(df: DataFrame) -> DataFrame:
     Per ``record_id``: greatest ``received_at``, then greatest ``payment``
     with NULL lowest; remaining ties are identical deliveries, any one wins.
     A record id repeats only a handful of times, so the per-key window never
-    holds more than a few rows.
+    holds more than a few rows.  Rows still tied are ordered by their other
+    columns, so reruns always return the same row.
     """
-    w = Window.partitionBy("record_id").orderBy(F.desc("received_at"), F.desc_nulls_last("payment"))
+    w = Window.partitionBy("record_id").orderBy(
+        F.desc("received_at"), F.desc_nulls_last("payment"), *[F.desc_nulls_last(c) for c in TIE_BREAK]
+    )
     return (
         df.withColumn("_version", F.row_number().over(w))
         .where(F.col("_version") == 1)
@@ -50,7 +58,10 @@ def first_arrivals(df: DataFrame) -> DataFrame:
 # DuckDB statement of the latest version of each record, as a CTE named ``latest``.
 LATEST_CTE = """latest AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC, payment DESC NULLS LAST) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC, payment DESC NULLS LAST,
+      date DESC NULLS LAST, device_id DESC NULLS LAST, longitude DESC NULLS LAST, latitude DESC NULLS LAST,
+      time_spent DESC NULLS LAST, user_id DESC NULLS LAST, traffic_in DESC NULLS LAST, traffic_out DESC NULLS LAST,
+      price_in DESC NULLS LAST, price_out DESC NULLS LAST) AS _rn
     FROM traffic_records) WHERE _rn = 1
 )"""
 
