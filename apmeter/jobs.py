@@ -322,3 +322,24 @@ def upsert_user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(
         spark, _traffic(spark, data_dir), scratch_path(spark, "user-directory"), seed=read_user_directory(spark, data_dir)
     )
+
+
+# Models
+
+
+def device_site_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.operators.models import device_site_kmeans as run
+
+    return run(_traffic(spark, data_dir))
+
+
+def daily_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.operators.models import daily_traffic_forecast as run
+
+    return run(_merged(spark, data_dir))
+
+
+def underpayment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.operators.models import underpayment_risk_model as run
+
+    return run(_merged(spark, data_dir))
