@@ -46,8 +46,14 @@ def latest_versions(df: DataFrame) -> DataFrame:
 
 
 def first_arrivals(df: DataFrame) -> DataFrame:
-    """The earliest delivered row of each record (smallest ``received_at``)."""
-    w = Window.partitionBy("record_id").orderBy(F.asc("received_at"))
+    """The earliest delivered row of each record (smallest ``received_at``).
+
+    Rows tied on ``received_at`` are ordered by their other columns, so a
+    recomputation always keeps the same row.
+    """
+    w = Window.partitionBy("record_id").orderBy(
+        F.asc("received_at"), F.desc_nulls_last("payment"), *[F.desc_nulls_last(c) for c in TIE_BREAK]
+    )
     return (
         df.withColumn("_arrival", F.row_number().over(w))
         .where(F.col("_arrival") == 1)
