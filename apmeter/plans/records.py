@@ -47,20 +47,28 @@ def _in_days(df: DataFrame, days: DataFrame) -> DataFrame:
     return df.join(days, df["day"].eqNullSafe(days["day"]), "left_semi")
 
 
-def publish_by_day(traffic: DataFrame, path: str) -> DataFrame:
+def publish_by_day(traffic: DataFrame, path: str, files_per_day: int = 1) -> DataFrame:
     """Write merged records partitioned by UTC billing day; return ``day, n_records``.
 
     Rerunning replaces only the day partitions present in the input.  NULL
     dates go to one NULL partition.
     """
-    merged = latest_versions(traffic).withColumn("day", utc_day("date"))
+    merged = _by_day_files(latest_versions(traffic).withColumn("day", utc_day("date")), files_per_day)
     overwrite_partitions(merged, path, ["day"])
     written = traffic.sparkSession.read.schema(RECORD_TABLE_SCHEMA).parquet(path)
     touched = merged.select("day").distinct()
     return _in_days(written, touched).groupBy("day").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def upsert_records(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
+def _by_day_files(df: DataFrame, files_per_day: int) -> DataFrame:
+    """Cluster rows so each day partition is written as ``files_per_day`` files.
+
+    Raise ``files_per_day`` when a day holds more than about a gigabyte.
+    """
+    return df.repartition(F.col("day"), F.pmod(F.xxhash64("record_id"), F.lit(files_per_day)))
+
+
+def upsert_records(spark: SparkSession, new_rows: DataFrame, path: str, files_per_day: int = 1) -> DataFrame:
     """Merge ``new_rows`` into the day-partitioned record table at ``path``.
 
     Per ``record_id`` the latest version wins (see ``latest_versions``).
@@ -72,7 +80,7 @@ def upsert_records(spark: SparkSession, new_rows: DataFrame, path: str) -> DataF
     ids = batch.select("record_id").distinct()
     replaced_days = current.select("record_id", "day").join(ids, "record_id", "left_semi").select("day")
     touched = batch.select("day").union(replaced_days).distinct()
-    merged = checkpointed(latest_versions(_in_days(current, touched).unionByName(batch)))
+    merged = checkpointed(_by_day_files(latest_versions(_in_days(current, touched).unionByName(batch)), files_per_day))
     overwrite_partitions(merged, path, ["day"])
     return merged
 

@@ -1,5 +1,6 @@
 """Readers for the project's tables."""
 
+from apmeter.sources.binding import bind_traffic
 from apmeter.sources.tables import (
     read_access_points,
     read_landing,
@@ -10,6 +11,7 @@ from apmeter.sources.tables import (
 )
 
 __all__ = [
+    "bind_traffic",
     "read_access_points",
     "read_landing",
     "read_table",
