@@ -144,15 +144,18 @@ def spelling_normalizer() -> Callable[[Column], Column]:
     return F.pandas_udf(fold, StringType())
 
 
-def normalized_name_counts(df: DataFrame) -> DataFrame:
-    """Records per (trimmed user number, normalized spelling).
+def normalized_name_counts(df: DataFrame, trim_number: bool = True) -> DataFrame:
+    """Records per (user number, normalized spelling).
 
-    Raw spellings are counted first in the JVM; the Python step then runs
-    once per distinct raw spelling instead of once per record.
+    The number is trimmed of white space when ``trim_number``.  Raw
+    spellings are counted first in the JVM; the Python step then runs once
+    per distinct raw spelling instead of once per record.
     """
+    users = resolved_users(df.select("user_id"))
+    if trim_number:
+        users = users.withColumn("user_num_id", F.trim("user_num_id"))
     raw = (
-        resolved_users(df.select("user_id"))
-        .withColumn("user_num_id", F.trim("user_num_id"))
+        users
         .groupBy("user_num_id", "user_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -184,7 +187,7 @@ def suspect_shared_user_numbers(df: DataFrame, min_records: int = 2, min_distanc
     distinct frequent spellings only, never between records.
     """
     spell = (
-        normalized_name_counts(df)
+        normalized_name_counts(df, trim_number=False)
         .where(F.col("n_records") >= min_records)
         .select("user_num_id", "user_name")
     )
