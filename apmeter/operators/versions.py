@@ -81,3 +81,17 @@ LATEST_USERS_CTE = f"""{LATEST_CTE}, ltok AS (
 ), lusr AS (
   SELECT *, toks[3] AS user_num_id FROM ltok WHERE user_id IS NOT NULL AND len(toks) >= 3
 )"""
+
+FIRST_ARRIVAL_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY received_at, payment DESC NULLS LAST,
+    date DESC NULLS LAST, device_id DESC NULLS LAST, longitude DESC NULLS LAST, latitude DESC NULLS LAST,
+    time_spent DESC NULLS LAST, user_id DESC NULLS LAST, traffic_in DESC NULLS LAST, traffic_out DESC NULLS LAST,
+    price_in DESC NULLS LAST, price_out DESC NULLS LAST) AS _rn
+  FROM traffic_records) WHERE _rn = 1
+"""
+
+PUBLISH_TRAFFIC_BY_DAY_SQL = f"""
+WITH {LATEST_CTE}
+SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_records FROM latest GROUP BY 1
+"""

@@ -62,3 +62,24 @@ def upsert_user_directory(
     merged = checkpointed(merge_user_directory(directory, canonical_user_names(traffic), run_time))
     merged.select(*USER_DIRECTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(directory_path)
     return merged
+
+
+# DuckDB statement of the merged directory over views named like the tables.
+UPSERT_USER_DIRECTORY_SQL = """
+WITH tok AS (SELECT *, string_split(rtrim(user_id, '_'), '_') AS toks FROM traffic_records),
+usr AS (SELECT toks[3] AS user_num_id, toks[2] AS user_name FROM tok WHERE user_id IS NOT NULL AND len(toks) >= 3),
+c AS (SELECT user_num_id, user_name, count(*) AS n FROM usr GROUP BY ALL),
+canon AS (SELECT user_num_id, user_name FROM c
+          QUALIFY row_number() OVER (PARTITION BY user_num_id ORDER BY n DESC, user_name) = 1),
+j AS (SELECT coalesce(d.user_num_id, c.user_num_id) AS user_num_id, d.user_name AS old_name, d.updated_at,
+             d.status, c.user_name AS canon, d.user_num_id IS NOT NULL AS in_dir, c.user_num_id IS NOT NULL AS in_tr
+      FROM user_directory d FULL OUTER JOIN canon c ON d.user_num_id = c.user_num_id),
+k AS (SELECT *, CASE WHEN NOT in_tr THEN 'unchanged' WHEN NOT in_dir THEN 'inserted'
+                     WHEN old_name IS NOT DISTINCT FROM canon THEN 'unchanged' ELSE 'updated' END AS change FROM j)
+SELECT user_num_id,
+       CASE WHEN change = 'unchanged' THEN old_name ELSE canon END AS user_name,
+       CASE WHEN change = 'unchanged' THEN updated_at ELSE TIMESTAMPTZ '2026-05-01 00:00:00+00' END AS updated_at,
+       CASE WHEN change = 'inserted' THEN 'active' ELSE status END AS status,
+       change
+FROM k
+"""
