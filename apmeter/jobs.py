@@ -343,3 +343,16 @@ def underpayment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from apmeter.operators.models import underpayment_risk_model as run
 
     return run(_merged(spark, data_dir))
+
+
+# Reports built on the jobs above
+
+
+def daily_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.daily_verdict_summary(_merged(spark, data_dir))
+
+
+def directory_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from apmeter.plans.directory import directory_name_mismatches as run
+
+    return run(read_user_directory(spark, data_dir), _traffic(spark, data_dir))

@@ -40,6 +40,25 @@ def merge_user_directory(directory: DataFrame, canonical: DataFrame, run_time: d
     )
 
 
+def directory_name_mismatches(directory: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Directory users whose registered name differs from their canonical name in traffic.
+
+    ``kind`` is ``case_only`` when the names differ only in letter case,
+    ``missing`` when the directory has no name, else ``different``.  Users
+    without traffic are not compared.
+    """
+    canon = canonical_user_names(traffic).select("user_num_id", F.col("user_name").alias("canonical_name"))
+    j = directory.select("user_num_id", F.col("user_name").alias("registered_name"), "status").join(canon, "user_num_id")
+    kind = (
+        F.when(F.col("registered_name").isNull(), "missing")
+        .when(F.lower("registered_name") == F.lower("canonical_name"), "case_only")
+        .otherwise("different")
+    )
+    return j.where(~F.col("registered_name").eqNullSafe(F.col("canonical_name"))).select(
+        "user_num_id", "registered_name", "canonical_name", "status", kind.alias("kind")
+    )
+
+
 def upsert_user_directory(
     spark: SparkSession,
     traffic: DataFrame,
@@ -83,3 +102,16 @@ SELECT user_num_id,
        change
 FROM k
 """
+
+DIRECTORY_NAME_MISMATCHES_SQL = """
+WITH tok AS (SELECT *, string_split(rtrim(user_id, '_'), '_') AS toks FROM traffic_records),
+usr AS (SELECT toks[3] AS user_num_id, toks[2] AS user_name FROM tok WHERE user_id IS NOT NULL AND len(toks) >= 3),
+c AS (SELECT user_num_id, user_name, count(*) AS n FROM usr GROUP BY ALL),
+canon AS (SELECT user_num_id, user_name FROM c
+          QUALIFY row_number() OVER (PARTITION BY user_num_id ORDER BY n DESC, user_name) = 1)
+SELECT d.user_num_id, d.user_name AS registered_name, c.user_name AS canonical_name, d.status,
+       CASE WHEN d.user_name IS NULL THEN 'missing'
+            WHEN lower(d.user_name) = lower(c.user_name) THEN 'case_only' ELSE 'different' END AS kind
+FROM user_directory d JOIN canon c ON c.user_num_id = d.user_num_id
+WHERE d.user_name IS DISTINCT FROM c.user_name
+"""
