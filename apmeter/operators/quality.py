@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from apmeter.functions.geo import valid_coordinates
 from apmeter.functions.tokens import user_id_tokens
-from apmeter.schema import LANDING_SCHEMA, PAYMENT, SOURCE_FIELD_NAMES, TRAFFIC_COLUMNS, VOLUME
+from apmeter.schema import PAYMENT, SOURCE_FIELD_NAMES, TRAFFIC_COLUMNS, VOLUME
 
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -175,7 +175,6 @@ def landing_verdicts(landing: DataFrame, keep_raw: bool = False) -> DataFrame:
     )
 
 
-__all__ = ["LANDING_SCHEMA", "traffic_quality_summary", "coordinate_violations", "conform_traffic", "landing_verdicts"]
 
 
 # DuckDB statements of the same results over views named like the tables.

@@ -7,9 +7,6 @@ what a NULL means for them.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DateType,
     DecimalType,
     DoubleType,
     LongType,
@@ -95,15 +92,3 @@ TARIFF_SCHEMA = StructType(
     ]
 )
 
-__all__ = [
-    "ArrayType",
-    "BooleanType",
-    "DateType",
-    "TRAFFIC_SCHEMA",
-    "TRAFFIC_COLUMNS",
-    "SOURCE_FIELD_NAMES",
-    "LANDING_SCHEMA",
-    "ACCESS_POINT_SCHEMA",
-    "USER_DIRECTORY_SCHEMA",
-    "TARIFF_SCHEMA",
-]
