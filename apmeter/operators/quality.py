@@ -86,8 +86,8 @@ def coordinate_violations(df: DataFrame) -> DataFrame:
 
 
 def _clean_text(c: str) -> Column:
-    """Trimmed text; empty or 'null' in any case becomes NULL."""
-    t = F.trim(F.col(c))
+    """Text trimmed of white space; empty or 'null' in any case becomes NULL."""
+    t = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
     return F.when((t == "") | (F.lower(t) == "null"), F.lit(None)).otherwise(t)
 
 

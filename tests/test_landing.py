@@ -8,6 +8,7 @@ import re
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 from apmeter.operators.quality import conform_traffic, landing_verdicts
 from apmeter.plans.ingest import ingest_landing
@@ -24,7 +25,7 @@ TS = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 def clean(v):
     if v is None:
         return None
-    t = v.strip(" \t\n\r")
+    t = v.strip(" \t\n\r\x0b\f")
     return None if t == "" or t.lower() == "null" else t
 
 
@@ -74,9 +75,11 @@ def expected(data_dir):
     return out
 
 
-def test_conform_and_verdicts_match_python_reading(spark, sf001):
-    want = expected(sf001)
-    landing = read_landing(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_conform_and_verdicts_match_python_reading(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    want = expected(data_dir)
+    landing = read_landing(spark, data_dir)
     verdicts = {(r.file_name, r.line_no): r.reason for r in landing_verdicts(landing).collect()}
     assert verdicts == {k: v[0] for k, v in want.items()}
     names = ["date", "device_id", "longitude", "latitude", "time_spent", "user_id", "traffic_in", "traffic_out",
