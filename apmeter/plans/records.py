@@ -19,10 +19,13 @@ from apmeter.functions.money import MONEY_TYPE
 from apmeter.functions.timeparts import utc_day
 from apmeter.operators.billing import daily_payment_check
 from apmeter.operators.versions import dedup_records, latest_versions
+from apmeter.plans.sizing import broadcast_if_small
 from apmeter.plans.storage import checkpointed
 from apmeter.plans.tables import overwrite_partitions, read_or_empty, table_exists
 from apmeter.schema import TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
 
+# Largest id set broadcast to look up earlier versions (about 100 MB of ids).
+BROADCAST_IDS = 5_000_000
 RECORD_TABLE_SCHEMA = StructType(TRAFFIC_SCHEMA.fields + [StructField("day", DateType())])
 VERDICT_SCHEMA = StructType(
     [
@@ -77,7 +80,9 @@ def upsert_records(spark: SparkSession, new_rows: DataFrame, path: str, files_pe
     """
     current = read_or_empty(spark, path, RECORD_TABLE_SCHEMA)
     batch = new_rows.select(*TRAFFIC_COLUMNS).withColumn("day", utc_day("date"))
-    ids = batch.select("record_id").distinct()
+    # The batch's ids are broadcast when their count allows, so finding the
+    # versions they replace is a map-only filter over the table's ids.
+    ids = broadcast_if_small(batch.select("record_id").distinct(), BROADCAST_IDS)
     replaced_days = current.select("record_id", "day").join(ids, "record_id", "left_semi").select("day")
     touched = batch.select("day").union(replaced_days).distinct()
     merged = checkpointed(_by_day_files(latest_versions(_in_days(current, touched).unionByName(batch)), files_per_day))
