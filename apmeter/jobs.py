@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apmeter.operators import activity, billing, identity, proximity, quality, registry, sketches, versions
+from apmeter.operators import activity, billing, identity, models, proximity, quality, registry, sketches, versions
+from apmeter.plans import directory, ingest, records, report
 from apmeter.plans.storage import scratch_path
 from apmeter.sources import read_access_points, read_landing, read_tariffs, read_traffic, read_user_directory
 
@@ -276,50 +277,36 @@ def moving_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.plans.report import traffic_report as run
-
-    return run(_traffic(spark, data_dir), scratch_path(spark, "traffic-report"))
+    return report.traffic_report(_traffic(spark, data_dir), scratch_path(spark, "traffic-report"))
 
 
 def ingest_traffic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.plans.ingest import ingest_landing
-
-    return ingest_landing(read_landing(spark, data_dir), scratch_path(spark, "landing-ingest"))
+    return ingest.ingest_landing(read_landing(spark, data_dir), scratch_path(spark, "landing-ingest"))
 
 
 def publish_traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.plans.records import publish_by_day
-
-    return publish_by_day(_traffic(spark, data_dir), scratch_path(spark, "traffic-by-day"))
+    return records.publish_by_day(_traffic(spark, data_dir), scratch_path(spark, "traffic-by-day"))
 
 
 def dedup_traffic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.plans.records import write_deduplicated
-
-    return write_deduplicated(_traffic(spark, data_dir), scratch_path(spark, "traffic-dedup"))
+    return records.write_deduplicated(_traffic(spark, data_dir), scratch_path(spark, "traffic-dedup"))
 
 
 def latest_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.plans.records import latest_record_table as run
-
-    return run(spark, _traffic(spark, data_dir), scratch_path(spark, "record-table"))
+    return records.latest_record_table(spark, _traffic(spark, data_dir), scratch_path(spark, "record-table"))
 
 
 def incremental_payment_check(spark: SparkSession, data_dir: str, n_runs: int = 4) -> DataFrame:
     """Verdicts kept current over ``n_runs`` runs of increasing arrival time."""
-    from apmeter.plans.records import IncrementalPaymentCheck, arrival_cutoffs
-
     traffic = _traffic(spark, data_dir)
-    job = IncrementalPaymentCheck(spark, scratch_path(spark, "incremental-payments"))
-    for cut in arrival_cutoffs(traffic, n_runs):
+    job = records.IncrementalPaymentCheck(spark, scratch_path(spark, "incremental-payments"))
+    for cut in records.arrival_cutoffs(traffic, n_runs):
         job.run(traffic, cut)
     return job.verdicts()
 
 
 def upsert_user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.plans.directory import upsert_user_directory as run
-
-    return run(
+    return directory.upsert_user_directory(
         spark, _traffic(spark, data_dir), scratch_path(spark, "user-directory"), seed=read_user_directory(spark, data_dir)
     )
 
@@ -328,21 +315,15 @@ def upsert_user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_site_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.operators.models import device_site_kmeans as run
-
-    return run(_traffic(spark, data_dir))
+    return models.device_site_kmeans(_traffic(spark, data_dir))
 
 
 def daily_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.operators.models import daily_traffic_forecast as run
-
-    return run(_merged(spark, data_dir))
+    return models.daily_traffic_forecast(_merged(spark, data_dir))
 
 
 def underpayment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.operators.models import underpayment_risk_model as run
-
-    return run(_merged(spark, data_dir))
+    return models.underpayment_risk_model(_merged(spark, data_dir))
 
 
 # Reports built on the jobs above
@@ -353,6 +334,4 @@ def daily_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    from apmeter.plans.directory import directory_name_mismatches as run
-
-    return run(read_user_directory(spark, data_dir), _traffic(spark, data_dir))
+    return directory.directory_name_mismatches(read_user_directory(spark, data_dir), _traffic(spark, data_dir))
