@@ -35,6 +35,8 @@ PROXIMITY = 1.5
 RADIUS_M = LOCALITY_M * PROXIMITY
 # Slack added to the search box so that rounding never loses a pair.
 _MARGIN_M = 0.001
+# Target number of list entries expanded by one task.
+ENTRIES_PER_TASK = 2_000_000
 # Longest possible great-circle distance (half the circumference).
 MAX_ARC_M = math.pi * EARTH_RADIUS_M
 
@@ -149,14 +151,47 @@ def _at_least_two_devices(devices: DataFrame) -> DataFrame:
     return devices.join(F.broadcast(guard), F.col("_lo") != F.col("_hi"), "inner").drop("_lo", "_hi")
 
 
-def _sorted_lists(pairs: DataFrame, keys: tuple[str, ...], weighted: bool) -> DataFrame:
-    if weighted:
-        agg = F.sort_array(F.collect_list(F.struct("other_device_id", "w")))
-        expand = F.flatten(F.transform(agg, lambda s: F.array_repeat(s["other_device_id"], s["w"].cast("int"))))
-        return pairs.groupBy(*keys, "device_id").agg(expand.alias("local_group"))
+def _sorted_lists(pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return pairs.groupBy(*keys, "device_id").agg(F.sort_array(F.collect_list("other_device_id")).alias("local_group"))
 
 
+def _spread_by_weight(df: DataFrame, weight: Column) -> DataFrame:
+    """Partition ``df`` so that expanding each row ``weight`` times stays balanced.
+
+    Adaptive execution sizes a stage from its (small, weighted) input, so a
+    later expansion would otherwise run in very few tasks.  The rows are
+    checkpointed, their total weight is measured (one number comes back to
+    the driver) and they are spread over ``total / ENTRIES_PER_TASK``
+    partitions.
+    """
+    kept = checkpointed(df.withColumn("_weight", weight))
+    total = kept.agg(F.sum("_weight")).first()[0] or 0
+    n_parts = max(1, math.ceil(total / ENTRIES_PER_TASK))
+    return kept.repartition(n_parts).drop("_weight")
+
+
+def _expanded_lists(devices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per device, each neighbour repeated by its weight, sorted; empty when none.
+
+    Until the last step a list holds one ``(neighbour, weight)`` entry per
+    neighbour, so the shuffles stay small.  Adaptive execution sizes the
+    final stage from that small shuffle and would expand every list in one
+    task; instead the total expanded length is measured (one number) and the
+    expansion is spread over partitions of about ``ENTRIES_PER_TASK``
+    entries each.
+    """
+    weights = pairs.groupBy("device_id").agg(F.sort_array(F.collect_list(F.struct("other_device_id", "w"))).alias("_s"))
+    lists = checkpointed(devices.join(weights, "device_id", "left"))
+    total = lists.select(
+        F.sum(F.aggregate(F.coalesce("_s", F.array()), F.lit(0).cast("bigint"), lambda acc, x: acc + x["w"]))
+    ).first()[0] or 0
+    n_parts = max(1, math.ceil(total / ENTRIES_PER_TASK))
+    expand = F.flatten(F.transform("_s", lambda x: F.array_repeat(x["other_device_id"], x["w"].cast("int"))))
+    return lists.repartition(n_parts, "device_id").select(
+        "device_id", F.coalesce(expand, F.array().cast("array<string>")).alias("local_group")
+    )
+
+
 def device_groups(
     df: DataFrame,
     locality_m: float = LOCALITY_M,
@@ -172,8 +207,10 @@ def device_groups(
     fewer than two distinct device ids the result is empty.
     """
     pairs = device_pairs(df, locality_m * proximity)
-    lists = _sorted_lists(pairs, (), weighted=not distinct)
     devices = _at_least_two_devices(_all_devices(df))
+    if not distinct:
+        return _expanded_lists(devices, pairs)
+    lists = _sorted_lists(pairs, ())
     return devices.join(lists, "device_id", "left").select(
         "device_id", F.coalesce("local_group", F.array().cast("array<string>")).alias("local_group")
     )
@@ -195,7 +232,7 @@ def device_pairs_within(df: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     ``n_left * n_right`` times to stand for each record pair.
     """
     pos = positions(df)
-    pairs = pairs_within(pos, pos, radius_m)
+    pairs = _spread_by_weight(pairs_within(pos, pos, radius_m), F.col("n") * F.col("o_n"))
     return pairs.select(
         "device_id",
         F.col("o_device_id").alias("other_device_id"),
@@ -251,7 +288,7 @@ def device_groups_by_area(df: DataFrame, access_points: DataFrame, proximity: fl
         .select("device_id", F.col("o_device_id").alias("other_device_id"))
         .distinct()
     )
-    lists = _sorted_lists(pairs, (), weighted=False)
+    lists = _sorted_lists(pairs, ())
     return devices.join(lists, "device_id", "left").select(
         "device_id", "radius_m", F.coalesce("local_group", F.array().cast("array<string>")).alias("local_group")
     )
@@ -261,7 +298,7 @@ def device_groups_per_day(df: DataFrame, radius_m: float = RADIUS_M) -> DataFram
     """Distinct neighbours per UTC day and device, from that day's records only."""
     daily = df.where(F.col("date").isNotNull()).withColumn("day", utc_day("date"))
     pairs = device_pairs(daily, radius_m, keys=("day",))
-    lists = _sorted_lists(pairs, ("day",), weighted=False)
+    lists = _sorted_lists(pairs, ("day",))
     return _all_devices(daily, ("day",)).join(lists, ["day", "device_id"], "left").select(
         "day", "device_id", F.coalesce("local_group", F.array().cast("array<string>")).alias("local_group")
     )
