@@ -78,8 +78,13 @@ def upsert_records(spark: SparkSession, new_rows: DataFrame, path: str, files_pe
     Returns the full content of the rewritten day partitions.  Rerunning
     with the same rows leaves the table unchanged.
     """
-    current = read_or_empty(spark, path, RECORD_TABLE_SCHEMA)
     batch = new_rows.select(*TRAFFIC_COLUMNS).withColumn("day", utc_day("date"))
+    if not table_exists(spark, path):
+        # First load: nothing to look up or merge with, and nothing is read
+        # from the path being written, so the rows go straight to the table.
+        overwrite_partitions(_by_day_files(latest_versions(batch), files_per_day), path, ["day"])
+        return spark.read.schema(RECORD_TABLE_SCHEMA).parquet(path)
+    current = spark.read.schema(RECORD_TABLE_SCHEMA).parquet(path)
     # The batch's ids are broadcast when their count allows, so finding the
     # versions they replace is a map-only filter over the table's ids.
     ids = broadcast_if_small(batch.select("record_id").distinct(), BROADCAST_IDS)
