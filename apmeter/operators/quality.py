@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from apmeter.functions.geo import valid_coordinates
 from apmeter.functions.tokens import user_id_tokens
+from apmeter.plans.sizing import broadcast_if_small
 from apmeter.schema import PAYMENT, SOURCE_FIELD_NAMES, TRAFFIC_COLUMNS, VOLUME
 
+# Largest set of swapped positions broadcast back to the records.
+BROADCAST_SWAPPED = 1_000_000
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DECIMAL_FIELDS = {
@@ -66,13 +69,17 @@ def traffic_quality_summary(df: DataFrame) -> DataFrame:
 def coordinate_violations(df: DataFrame) -> DataFrame:
     """Rows with impossible coordinates, or coordinates swapped against another row of the device."""
     rows = df.where(F.col("device_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    seen = rows.select(
+    # Swaps are found among distinct positions (few per device), then the
+    # few swapped positions are matched back to the records.
+    pos = rows.select("device_id", "latitude", "longitude").distinct()
+    mirror = pos.select(
         F.col("device_id").alias("_dev"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")
-    ).distinct()
+    )
     mirrored = (
         (F.col("device_id") == F.col("_dev")) & (F.col("longitude") == F.col("_lat")) & (F.col("latitude") == F.col("_lon"))
     )
-    swapped = rows.join(seen, mirrored, "left_semi").where(F.col("latitude") != F.col("longitude"))
+    swapped_pos = pos.join(mirror, mirrored, "left_semi").where(F.col("latitude") != F.col("longitude"))
+    swapped = rows.join(broadcast_if_small(swapped_pos, BROADCAST_SWAPPED), ["device_id", "latitude", "longitude"], "left_semi")
     out_of_range = ~valid_coordinates("latitude", "longitude")
     return (
         rows.where(out_of_range)

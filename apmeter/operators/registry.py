@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from apmeter.functions.geo import haversine_m, haversine_sql
 from apmeter.operators.proximity import positions
 from apmeter.operators.versions import LATEST_CTE
+from apmeter.plans.sizing import broadcast_if_small
 
 
 def unregistered_devices(df: DataFrame, access_points: DataFrame) -> DataFrame:
-    """Devices reporting traffic with no registry row of exactly equal id."""
-    rows = df.where(F.col("device_id").isNotNull()).join(access_points.select("device_id"), "device_id", "left_anti")
-    return rows.groupBy("device_id").agg(
+    """Devices reporting traffic with no registry row of exactly equal id.
+
+    Records are summarized per device first (combined map-side), so the
+    registry lookup joins one row per device, whatever a busy device carries.
+    """
+    per_device = df.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
+    return per_device.join(access_points.select("device_id"), "device_id", "left_anti")
 
 
 def registry_position_drift(df: DataFrame, access_points: DataFrame, max_m: float = 500.0) -> DataFrame:
@@ -31,9 +36,19 @@ def registry_position_drift(df: DataFrame, access_points: DataFrame, max_m: floa
     )
 
 
+# Largest set of retired devices broadcast to the records.
+BROADCAST_RETIRED = 1_000_000
+
+
 def retired_device_traffic(df: DataFrame, access_points: DataFrame) -> DataFrame:
-    """Registered devices still reporting traffic at or after their retirement.  Pass merged records."""
-    retired = access_points.where(F.col("retired_at").isNotNull()).select("device_id", "retired_at")
+    """Registered devices still reporting traffic at or after their retirement.  Pass merged records.
+
+    Retired devices are few; when their count allows they are broadcast, so
+    records are matched where they are read and never shuffled by device.
+    """
+    retired = broadcast_if_small(
+        access_points.where(F.col("retired_at").isNotNull()).select("device_id", "retired_at"), BROADCAST_RETIRED
+    )
     rows = df.select("device_id", "date").join(retired, "device_id").where(F.col("date") >= F.col("retired_at"))
     return rows.groupBy("device_id", "retired_at").agg(
         F.count(F.lit(1)).alias("n_records"), F.max("date").alias("last_date")
