@@ -14,14 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registered with the context."""
+    """The session's shared checkpoint folder, registered with the context.
+
+    ``spark.checkpoint.dir`` is used when set.  Otherwise the folder goes
+    under the session's warehouse directory, the shared location where the
+    cluster keeps its tables.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/apmeter-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
