@@ -97,3 +97,12 @@ def test_ingest_rerun_writes_no_row_twice(spark, sf0001, scratch):
     again = ingest_landing(landing, scratch)
     assert again.count() == n == landing.count()
     assert again.select("file_name", "line_no").distinct().count() == n
+
+
+def test_ingest_output_matches_python_reading(spark, sf001, scratch):
+    want = expected(sf001)
+    got = {(r.file_name, r.line_no): (r.status, r.reason) for r in ingest_landing(read_landing(spark, sf001), scratch).collect()}
+    assert got == {k: ("accepted" if v[0] is None else "rejected", v[0]) for k, v in want.items()}
+    accepted = spark.read.parquet(os.path.join(scratch, "accepted"))
+    assert {"date", "latitude", "time_spent", "traffic_in", "price_out"} <= set(accepted.columns)
+    assert dict(accepted.dtypes)["payment"] == "decimal(28,12)"
