@@ -19,6 +19,7 @@ record pair carry a weight ``n_left * n_right`` until the final projection.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -250,7 +251,11 @@ def device_pair_distances(df: DataFrame, day: str = "2026-03-02", blocks: int =
     rather than one nested loop; the distance of a position pair is computed
     once and repeated for each record pair it stands for.
     """
-    one_day = df.where(F.col("date").isNotNull() & (utc_day("date") == F.lit(day).cast("date")))
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    # A plain range on the raw timestamp reaches the parquet scan, so files
+    # and row groups of other days are skipped.
+    one_day = df.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
     pos = positions(one_day).withColumn(
         "_block", F.pmod(F.xxhash64("device_id", "latitude", "longitude"), F.lit(blocks))
     )
