@@ -10,7 +10,7 @@ from apmeter.operators import identity
 ALPHABET = "_ab1 0é"
 
 
-def reference(user_id):
+def python_tokens(user_id):
     if user_id is None:
         return (None, None, None, None)
     toks = user_id.rstrip("_").split("_")
@@ -28,4 +28,4 @@ def test_tokens_match_python(spark, ids):
         r.record_id: (r.prefix_token, r.name_token, r.number_token, r.group_id)
         for r in identity.with_group_id(tokens).collect()
     }
-    assert got == {i: reference(u) for i, u in enumerate(ids)}
+    assert got == {i: python_tokens(u) for i, u in enumerate(ids)}
