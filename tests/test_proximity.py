@@ -159,3 +159,29 @@ def test_plans_have_no_all_pairs_join(spark):
         plan = plan_df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_area_radius_is_taken_from_the_device_whose_list_is_built(spark):
+    # Two made-up devices 1,000 m apart; only A is registered with a wide radius.
+    pts = [("A", 0.0, 0.0), ("B", 0.0089932, 0.0)]
+    df = _pts(spark, pts)
+    registry = spark.createDataFrame(
+        [("A", "ap", 0.0, 0.0, "rural", 3000.0, None, None), ("B", "ap", 0.0, 0.0, "dense", 500.0, None, None)],
+        "device_id string, device_kind string, latitude double, longitude double, area_kind string, "
+        "locality_m double, installed_at timestamp, retired_at timestamp",
+    )
+    got = {r.device_id: (r.radius_m, r.local_group) for r in proximity.device_groups_by_area(df, registry).collect()}
+    assert got == {"A": (4500.0, ["B"]), "B": (750.0, [])}
+
+
+def test_group_changes_between_days(spark):
+    d1, d2 = day(2026, 3, 1), day(2026, 3, 2)
+    rows = [
+        record(device_id="A", latitude=0.0, longitude=0.0, date=d1),
+        record(device_id="B", latitude=0.0, longitude=0.001, date=d1),
+        record(device_id="A", latitude=0.0, longitude=0.0, date=d2),
+        record(device_id="C", latitude=0.0, longitude=0.002, date=d2),
+    ]
+    got = {(r.device_id, str(r.day)): (r.added, r.removed)
+           for r in proximity.device_group_changes(traffic(spark, rows)).collect()}
+    assert got == {("A", "2026-03-02"): (["C"], ["B"])}
