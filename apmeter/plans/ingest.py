@@ -42,3 +42,41 @@ def ingest_landing(landing: DataFrame, output_dir: str) -> DataFrame:
     )
     rej = spark.read.parquet(rej_path).select("file_name", "line_no", F.lit("rejected").alias("status"), "reason")
     return acc.unionByName(rej)
+
+
+# DuckDB statement of each landed line's verdict, over a ``traffic_landing`` view.
+def _clean_sql(f: str) -> str:
+    t = f"regexp_replace({f}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN {t} = '' OR lower({t}) = 'null' THEN NULL ELSE {t} END AS {f}"
+
+
+def _fits_sql(f: str, precision: int, scale: int) -> str:
+    body = f"ltrim({f}, '-')"
+    int_digits = f"length(ltrim(regexp_extract({body}, '^([0-9]+)', 1), '0'))"
+    frac_digits = f"length(rtrim(regexp_extract({body}, '\\.([0-9]+)$', 1), '0'))"
+    return f"(regexp_full_match({f}, '-?[0-9]+(\\.[0-9]+)?') AND {int_digits} <= {precision - scale} AND {frac_digits} <= {scale})"
+
+
+_NUM_SQL = "regexp_full_match({f}, '-?[0-9]+(\\.[0-9]+)?')"
+_CHECKS_SQL = {
+    "date": "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+            "AND try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)",
+    "device_id": "true",
+    "longitude": "(" + _NUM_SQL.format(f="longitude") + " AND TRY_CAST(longitude AS DOUBLE) BETWEEN -180 AND 180)",
+    "lattitude": "(" + _NUM_SQL.format(f="lattitude") + " AND TRY_CAST(lattitude AS DOUBLE) BETWEEN -90 AND 90)",
+    "spended_time": _fits_sql("spended_time", 18, 6),
+    "user_id": "(len(string_split(rtrim(user_id, '_'), '_')) >= 3)",
+    "income_traf": _fits_sql("income_traf", 18, 6),
+    "outcome_traf": _fits_sql("outcome_traf", 18, 6),
+    "payment": _fits_sql("payment", 28, 12),
+    "incomeUnitPrice": _fits_sql("incomeUnitPrice", 18, 6),
+    "outcomeUnitPrice": _fits_sql("outcomeUnitPrice", 18, 6),
+}
+_REASON_SQL = "CASE " + " ".join(
+    f"WHEN {f} IS NOT NULL AND NOT coalesce({_CHECKS_SQL[f]}, false) THEN '{f}'" for f, _ in SOURCE_FIELD_NAMES
+) + " END"
+INGEST_TRAFFIC_LANDING_SQL = f"""
+WITH c AS (SELECT file_name, line_no, {", ".join(_clean_sql(f) for f, _ in SOURCE_FIELD_NAMES)} FROM traffic_landing),
+r AS (SELECT file_name, line_no, {_REASON_SQL} AS reason FROM c)
+SELECT file_name, line_no, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r
+"""
