@@ -1,11 +1,10 @@
-"""Connected components of an edge table, as iterated DataFrame joins.
-
-Each round lowers every node's label to the smallest label among its
-neighbours, then shortcuts labels through the label's own label (pointer
-jumping), so long chains collapse in a few rounds.  Labels only ever shrink
-and always name a member of the component, so the loop ends with each node
-labelled by the smallest node of its component.  Every round's labels are
-checkpointed to the session's checkpoint folder to keep the plan short.
+"""Connected components of an edge table, by alternating large-star and small-star steps.
+
+A large-star step links every node's larger neighbours to its smallest one, a
+small-star step does the same with its smaller neighbours.  Each pair of steps
+keeps the components and shortens their paths, so that even a long chain is a
+star around its smallest node after a number of rounds that grows with the
+logarithm of its length.  Every step's edges go to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,43 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apmeter.plans.storage import checkpointed
+from apmeter.plans.storage import written
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that appears in ``edges(src, dst)``.
 
     Node values may be of any orderable type; ``component`` is the smallest
-    node of the component.  Edges are treated as undirected.
+    node of the component.  Edges are treated as undirected, and an edge from
+    a node to itself only makes the node known.  Nulls are left out.
     """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = checkpointed(e)
-    labels = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")).select(
-        "node", F.least("node", "m").alias("label")
-    )
-    labels = checkpointed(labels)
-    for _ in range(max_rounds):
-        nb = (
-            e.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("nl").alias("nl"))
-        )
-        lowered = labels.join(nb, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = (
-            lowered.alias("a")
-            .join(lowered.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"))
-        )
-        jumped = checkpointed(jumped)
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("node", F.col("label").alias("component"))
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    nodes = written(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "nodes")
+    links = written(_downward(edges.select("src", "dst")), "links")
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = links.union(links.select("dst", "src"))
+        lowest = written(both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low")), "lowest")
+        large = both.join(lowest, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        links = written(_downward(large), "links")
+        lowest = written(links.groupBy("src").agg(F.min("dst").alias("low")), "lowest")
+        small = links.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        links = written(_downward(small.union(lowest.select("src", "low"))), "links")
+    roots = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Distinct links from the larger to the smaller node."""
+    return links.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    low = F.xxhash64("src", "dst").bitwiseAND(F.lit((1 << 32) - 1))
+    high = F.shiftrightunsigned(F.xxhash64("dst", "src"), 32)
+    return tuple(links.agg(F.count("*"), F.sum(low), F.sum(high)).first())

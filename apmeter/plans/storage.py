@@ -42,3 +42,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint folder for one run's tables."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table in the checkpoint folder and read back.
+
+    Unlike a checkpoint, the table has no partitioning that later joins would
+    build on, so that adaptive execution can split their busy keys.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
