@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,32 +27,49 @@ from apmeter.llm.words import _BYTE_VALUES, mix, slices
 from apmeter.plans.storage import written
 
 _GRAM = 24
+#: The low bits of an anchor's hash give way to its place, so that the leftmost of equal ones is the smallest.
+_PLACES = np.uint64((1 << 20) - 1)
+_STRETCH = {"anchor": np.int64, "first": np.int32, "n": np.int32, "several": bool, "left": np.int32, "right": np.int32}
 _FACTORS = mix(np.arange(501, 506, dtype=np.uint64)) | np.uint64(1)
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """Cuts the starts of all ``length``-byte strings of a text into stretches of one anchor.
 
-    Returns anchor, first start and number of starts of each stretch, and
-    whether its anchor stands at several places in it.
+    Gives the anchor, first start and number of starts of each stretch, whether
+    its anchor may stand at several places in it, and hashes of the bytes before
+    and behind the anchor.  Equal strings with an anchor at one place agree in
+    one of the two, since one side has at least half of the other bytes.
     """
-    n = len(data) - length + 1
+    n, width = len(data) - length + 1, length - _GRAM + 1
     if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+        return {k: np.empty(0, t) for k, t in _STRETCH.items()}
     h = _VALUES[data]
     for size, factor in zip((1, 2, 4), _FACTORS):  # hashes of 2, 4 and 8 bytes, then of 24
         h = h[:-size] * factor + h[size:]
-    grams = h = mix(h[:-16] * _FACTORS[3] + h[8:-8] * _FACTORS[4] + h[16:])
-    width, span = length - _GRAM + 1, 1
+    grams = mix(h[:-16] * _FACTORS[3] + h[8:-8] * _FACTORS[4] + h[16:])
+    h, span = grams & ~_PLACES | np.arange(len(grams), dtype=np.uint64) & _PLACES, 1
     while 2 * span <= width:
         h = np.minimum(h[:-span], h[span:])
         span *= 2
     if span < width:
         h = np.minimum(h[: span - width], h[width - span :])
-    fresh = np.concatenate([[True], h[1:] != h[:-1]])
+    moved = np.concatenate([[True], h[1:] != h[:-1]])
+    fresh = np.concatenate([[True], (h[1:] | _PLACES) != (h[:-1] | _PLACES)])
     first = np.flatnonzero(fresh)
-    moves = np.concatenate([[False], grams[: n - 1] == h[:-1]]) & ~fresh
-    return h[first], first, np.diff(np.append(first, n)), np.logical_or.reduceat(moves, first)
+    count = np.diff(np.append(first, n))
+    several = np.logical_or.reduceat(moved & ~fresh, first) | (first >> 20 != (first + count + width) >> 20)
+    place = first + ((h[first] & _PLACES).astype(np.int64) - first) % (1 << 20)
+    side = min((length - _GRAM) // 2, 2 * _GRAM)
+
+    def context(start: np.ndarray) -> np.ndarray:
+        inside = (start >= 0) & (start + side <= len(data))
+        at = np.where(inside, start, 0)
+        both = mix(grams[at] * _FACTORS[0] + grams[np.minimum(at + side - _GRAM, len(grams) - 1)])
+        return np.where(inside, both >> np.uint64(33), 0).astype(np.int32)
+
+    values = (h[first] | _PLACES).view(np.int64), first.astype(np.int32), count.astype(np.int32), several, context(place - side), context(place + _GRAM)
+    return dict(zip(_STRETCH, values))
 
 
 _VALUES = np.where(_BYTE_VALUES == 0, mix(np.arange(1001, 1257, dtype=np.uint64)), _BYTE_VALUES)
@@ -153,6 +169,30 @@ def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, breaks + 1)].tolist(), (starts[np.append(breaks, len(starts) - 1)] + length).tolist()))
 
 
+_STRETCHES = "row long, anchor long, first int, n int, several boolean, left int, right int"
+
+
+def _with_common_anchor(stretches: DataFrame) -> DataFrame:
+    """Leaves out stretches whose anchor, with the bytes on either side of it, occurs nowhere else."""
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor = batch["anchor"].to_numpy()
+            group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]]))
+            keep = np.bincount(group, batch["several"].to_numpy(zero_copy_only=False))[group] > 0
+            keep |= (group == 0) | (group == group[-1])  # groups that may go on in another batch stay
+            for side in ("left", "right"):
+                key = (group << 32) | batch[side].to_numpy()
+                order = np.argsort(key)
+                same = (key[order][1:] == key[order][:-1]) & (batch[side].to_numpy()[order][1:] != 0)
+                keep[order[1:][same]] = keep[order[:-1][same]] = True
+            yield batch.filter(pa.array(keep))
+
+    parts = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["anchor", "row", "first"]
+    return written(stretches.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(common, _STRETCHES), "stretches")
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """``row, first, last``: byte ranges of ``docs(row, doc_id, body)`` covered by strings that also start earlier.
 
@@ -160,23 +200,24 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     ``(doc_id, row, byte)``, null ids first.
     """
 
+    if length < 3 * _GRAM:
+        raise ValueError(f"strings of fewer than {3 * _GRAM} bytes are too short for anchors")
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body", 1_000_000):
             found = [anchors(np.frombuffer(b.as_py(), np.uint8), length) for b in batch["body"]]
-            rows = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
-            anchor, first, n, inner = (np.concatenate([f[k] for f in found]) for k in range(4))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(rows), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(inner)], ["anchor", "row", "first", "n", "inner"])
+            rows = np.repeat(batch["row"].to_numpy(), [len(f["n"]) for f in found])
+            yield pa.RecordBatch.from_pydict({"row": rows} | {k: np.concatenate([f[k] for f in found]) for k in _STRETCH})
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # at the ends of a batch the neighbour is unknown, and the row stays
-            a = batch["anchor"].to_numpy()
-            same = a[1:] == a[:-1]
-            yield batch.filter(pc.or_(batch["inner"], pa.array(np.append(same, True) | np.append(True, same))))
+    # Of equal texts the first stands for all; the others go as a whole.
+    place = F.struct("doc_id", "row")
+    equal = docs.select("doc_id", "row", F.octet_length("body").alias("last"), F.md5("body").alias("digest")).where(F.col("last") >= length)
+    equal = written(equal, "digests")
+    groups = written(equal.groupBy("digest").agg(F.min(place).alias("leader"), F.count("*").alias("n")).where("n > 1").select("digest", "leader"), "equal")
+    later = written(equal.join(groups, "digest").where(~place.eqNullSafe(F.col("leader"))).select("row", "last"), "later-copies")
 
-    stretch = "anchor long, row long, first int, n int, inner boolean"
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("row", "body").mapInArrow(find, stretch).repartitionByRange(parts, "anchor", "row", "first").sortWithinPartitions("anchor", "row", "first")
-    common = written(ordered.mapInArrow(shared, stretch), "stretches")
+    found = _with_common_anchor(docs.select("row", "body").mapInArrow(find, _STRETCHES))
+    common = _with_common_anchor(found.join(later, "row", "left_anti"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
@@ -200,6 +241,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     pieces = written(_packed(docs).join(by_text, "row").mapInArrow(extract, "anchor long, digest binary, doc_id long, row long, first int, piece binary"), "pieces")
 
     # Of equal pieces the earliest stands for all; the others repeat it as a whole.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.struct("doc_id", "row", "first")
     key = ["anchor", "digest"]
     leaders = written(pieces.groupBy(*key).agg(F.min(place).alias("leader")), "leaders")
@@ -228,6 +270,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     chosen = leaders.select("leader.row", "leader.first", "anchor")
     distinct = pieces.join(chosen, ["row", "first", "anchor"]).select("anchor", "doc_id", "row", "first", "piece")
     sorted_pieces = distinct.repartition(parts, "anchor").sortWithinPartitions("anchor", "doc_id", "row", "first")
+    whole = whole.union(later.select("row", F.lit(0).alias("first"), "last"))
     return whole.union(sorted_pieces.mapInArrow(compare, "row long, first int, last int"))
 
 
