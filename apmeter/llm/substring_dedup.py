@@ -29,21 +29,27 @@ from apmeter.plans.storage import written
 _GRAM = 24
 #: The low bits of an anchor's hash give way to its place, so that the leftmost of equal ones is the smallest.
 _PLACES = np.uint64((1 << 20) - 1)
-_STRETCH = {"anchor": np.int64, "first": np.int32, "n": np.int32, "several": bool, "left": np.int32, "right": np.int32}
+_STRETCH = {"text": np.int64, "anchor": np.int64, "first": np.int32, "n": np.int32, "several": bool, "left": np.int32, "right": np.int32}
 _FACTORS = mix(np.arange(501, 506, dtype=np.uint64)) | np.uint64(1)
 
 
-def anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """Cuts the starts of all ``length``-byte strings of a text into stretches of one anchor.
+def anchors(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
+    """Cuts the starts of all ``length``-byte strings of some texts into stretches of one anchor.
 
-    Gives the anchor, first start and number of starts of each stretch, whether
+    Gives the text's index, the anchor, first start and number of starts of each stretch, whether
     its anchor may stand at several places in it, and hashes of the bytes before
     and behind the anchor.  Equal strings with an anchor at one place agree in
     one of the two, since one side has at least half of the other bytes.
     """
+    data = np.frombuffer(b"".join(texts), np.uint8)
     n, width = len(data) - length + 1, length - _GRAM + 1
     if n <= 0:
         return {k: np.empty(0, t) for k, t in _STRETCH.items()}
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    begins = np.append(0, ends[:-1])
+    edges = np.concatenate([begins, np.maximum(ends - length + 1, begins)])
+    cut = np.zeros(n, bool)
+    cut[edges[edges < n]] = True
     h = _VALUES[data]
     for size, factor in zip((1, 2, 4), _FACTORS):  # hashes of 2, 4 and 8 bytes, then of 24
         h = h[:-size] * factor + h[size:]
@@ -55,20 +61,23 @@ def anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     if span < width:
         h = np.minimum(h[: span - width], h[width - span :])
     moved = np.concatenate([[True], h[1:] != h[:-1]])
-    fresh = np.concatenate([[True], (h[1:] | _PLACES) != (h[:-1] | _PLACES)])
+    fresh = np.concatenate([[True], (h[1:] | _PLACES) != (h[:-1] | _PLACES)]) | cut
     first = np.flatnonzero(fresh)
     count = np.diff(np.append(first, n))
     several = np.logical_or.reduceat(moved & ~fresh, first) | (first >> 20 != (first + count + width) >> 20)
+    text = np.searchsorted(ends, first, side="right")
+    whole = first + length <= ends[text]
+    first, count, several, text = first[whole], count[whole], several[whole], text[whole]
     place = first + ((h[first] & _PLACES).astype(np.int64) - first) % (1 << 20)
     side = min((length - _GRAM) // 2, 2 * _GRAM)
 
     def context(start: np.ndarray) -> np.ndarray:
-        inside = (start >= 0) & (start + side <= len(data))
+        inside = (start >= begins[text]) & (start + side <= ends[text])
         at = np.where(inside, start, 0)
         both = mix(grams[at] * _FACTORS[0] + grams[np.minimum(at + side - _GRAM, len(grams) - 1)])
         return np.where(inside, both >> np.uint64(33), 0).astype(np.int32)
 
-    values = (h[first] | _PLACES).view(np.int64), first.astype(np.int32), count.astype(np.int32), several, context(place - side), context(place + _GRAM)
+    values = text, (h[first] | _PLACES).view(np.int64), (first - begins[text]).astype(np.int32), count.astype(np.int32), several, context(place - side), context(place + _GRAM)
     return dict(zip(_STRETCH, values))
 
 
@@ -205,9 +214,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body", 1_000_000):
-            found = [anchors(np.frombuffer(b.as_py(), np.uint8), length) for b in batch["body"]]
-            rows = np.repeat(batch["row"].to_numpy(), [len(f["n"]) for f in found])
-            yield pa.RecordBatch.from_pydict({"row": rows} | {k: np.concatenate([f[k] for f in found]) for k in _STRETCH})
+            found = anchors(batch["body"].to_pylist(), length)
+            yield pa.RecordBatch.from_pydict({"row": batch["row"].to_numpy()[found.pop("text")]} | found)
 
     # Of equal texts the first stands for all; the others go as a whole.
     place = F.struct("doc_id", "row")
@@ -232,19 +240,20 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                         pa.array([batch["doc_id"][i].as_py()] * len(found), pa.int64()),
                         pa.array([batch["row"][i].as_py()] * len(found), pa.int64()),
                         pa.array([s["first"] for s in found], pa.int32()),
+                        pa.array([s["several"] for s in found], pa.bool_()),
                         pa.array(pieces, pa.binary()),
                     ],
-                    ["anchor", "digest", "doc_id", "row", "first", "piece"],
+                    ["anchor", "digest", "doc_id", "row", "first", "several", "piece"],
                 )
 
-    by_text = common.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n")).alias("stretches"))
-    pieces = written(_packed(docs).join(by_text, "row").mapInArrow(extract, "anchor long, digest binary, doc_id long, row long, first int, piece binary"), "pieces")
+    by_text = common.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "several")).alias("stretches"))
+    pieces = written(_packed(docs).join(by_text, "row").mapInArrow(extract, "anchor long, digest binary, doc_id long, row long, first int, several boolean, piece binary"), "pieces")
 
     # Of equal pieces the earliest stands for all; the others repeat it as a whole.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.struct("doc_id", "row", "first")
     key = ["anchor", "digest"]
-    leaders = written(pieces.groupBy(*key).agg(F.min(place).alias("leader")), "leaders")
+    leaders = written(pieces.groupBy(*key).agg(F.min(place).alias("leader"), F.max("several").alias("several")), "leaders")
     copies = pieces.select(*key, "doc_id", "row", "first", F.octet_length("piece").alias("size")).join(leaders, key)
     whole = copies.where(~place.eqNullSafe(F.col("leader"))).select("row", F.col("first"), (F.col("first") + F.col("size")).alias("last"))
 
@@ -267,7 +276,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         if held:
             yield flush(held)
 
-    chosen = leaders.select("leader.row", "leader.first", "anchor")
+    mixed = leaders.groupBy("anchor").agg(F.count("*").alias("n"), F.max("several").alias("several")).where("n > 1 or several")
+    chosen = leaders.join(written(mixed.select("anchor"), "mixed"), "anchor").select("leader.row", "leader.first", "anchor")
     distinct = pieces.join(chosen, ["row", "first", "anchor"]).select("anchor", "doc_id", "row", "first", "piece")
     sorted_pieces = distinct.repartition(parts, "anchor").sortWithinPartitions("anchor", "doc_id", "row", "first")
     whole = whole.union(later.select("row", F.lit(0).alias("first"), "last"))
