@@ -101,7 +101,8 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
     runs = repeated_runs(rows.select("row", "doc.doc_id", "doc.text"), least_words)
     spans = written(runs.groupBy("row").agg(F.collect_set(F.struct("first_line", "n_lines")).alias("runs")), "spans")
-    joined = rows.join(spans, "row", "left").select("doc", F.col("doc.text").alias("text"), "runs")
+    joined = rows.join(spans.hint("merge"), "row", "left")  # grows with the table, so it is never broadcast
+    joined = joined.select("doc", F.col("doc.text").alias("text"), "runs")
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

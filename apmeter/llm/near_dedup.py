@@ -105,7 +105,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``row`` of the class.  A null text counts as empty.
 
     Within a band's bucket the texts are compared with one centre, in the next
-    round those unlike it with another, until each is linked or was a centre.
+    round those unlike it with others, until each is linked or was a centre.
     """
     spark = docs.sparkSession
     docs = docs.select("row", "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
@@ -130,7 +130,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     # Equal texts are one node, named by their smallest row.
     nodes = written(signed.groupBy("digest").agg(F.min("row").alias("node"), F.min_by("bands", "row").alias("bands")), "texts")
-    entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
     busy = written(entries.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     open_entries = written(entries.join(busy, "bucket"), "entries")
     links = written(_compare(docs, open_entries, idf, similarity), "links")
@@ -148,7 +148,7 @@ def _band_key(draws: np.ndarray, band: int) -> np.ndarray:
 
 
 def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> DataFrame:
-    """Links ``src, dst`` between texts of ``entries(node, band, bucket)`` that are similar enough."""
+    """Links ``src, dst`` between texts of ``entries(node, bucket)`` that are similar enough."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1)
@@ -176,17 +176,24 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
     packed = docs.select("row", "text").mapInArrow(pack, "node long, packed binary")
     texts = written(packed.join(entries.select("node").distinct(), "node", "left_semi"), "candidates")
     links = spark.createDataFrame([], "src long, dst long")
+    extra = 0
     while entries.limit(1).count():
-        # Half of the bands take their smallest text as the centre, half the largest, so that more different pairs meet.
-        centres = entries.groupBy("bucket", "band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
-        centres = written(centres.where("n > 1").select("bucket", F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("centre")), "centres")
-        pairs = written(entries.join(centres, "bucket").where("node != centre"), "pairs")
-        distinct = pairs.select("node", "centre").distinct()
-        left = written(distinct.join(texts, "node"), "compared")
+        # Half of the bands take their smallest text as a centre, half the largest, so that more different pairs meet.
+        # Every further round draws four times as many more, so that buckets of unlike texts take few rounds.
+        leads = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("n > 1")
+        leads = written(leads.select("bucket", "n", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("lead")), "leads")
+        drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(extra)), F.col("n")) < extra
+        open_entries = written(entries.join(leads, "bucket").select("node", "bucket", ((F.col("node") == F.col("lead")) | drawn).alias("central")), "entries")
+        centres = open_entries.where("central").select("bucket", F.col("node").alias("centre"))
+        pairs = written(open_entries.join(centres, "bucket").where("node > centre or (node < centre and not central)").select("node", "bucket", "centre"), "pairs")
+        left = written(pairs.select("node", "centre").distinct().join(texts, "node"), "compared")
         right = texts.select(F.col("node").alias("centre"), F.col("packed").alias("centre_packed"))
         checked = written(left.join(right, "centre").select("node", "centre", "packed", "centre_packed").mapInArrow(verify, "node long, centre long, alike boolean"), "checked")
-        links = links.union(checked.where("alike").select(F.col("node").alias("src"), F.col("centre").alias("dst")))
-        entries = written(pairs.join(checked.where("not alike"), ["node", "centre"]).select("node", "band", "bucket"), "entries")
+        alike = checked.where("alike").select("node", "centre")
+        links = links.union(alike.select(F.col("node").alias("src"), F.col("centre").alias("dst")))
+        linked = pairs.join(alike, ["node", "centre"]).select("node", "bucket").distinct()
+        entries = written(open_entries.where("not central").select("node", "bucket").join(linked, ["node", "bucket"], "left_anti"), "entries")
+        extra = 4 * extra or 4
     return links
 
 
