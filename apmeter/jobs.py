@@ -21,7 +21,7 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.latest_versions(read_traffic(spark, data_dir))
+    return versions.latest_versions(read_traffic(spark, data_dir), tie_break=())
 
 
 # Identity

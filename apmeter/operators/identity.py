@@ -153,7 +153,7 @@ def normalized_name_counts(df: DataFrame, trim_number: bool = True) -> DataFrame
     """
     users = resolved_users(df.select("user_id"))
     if trim_number:
-        users = users.withColumn("user_num_id", F.trim("user_num_id"))
+        users = users.withColumn("user_num_id", F.regexp_replace("user_num_id", r"(?U)^\s+|\s+$", ""))
     raw = (
         users
         .groupBy("user_num_id", "user_name")

@@ -156,19 +156,21 @@ def _sorted_lists(pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return pairs.groupBy(*keys, "device_id").agg(F.sort_array(F.collect_list("other_device_id")).alias("local_group"))
 
 
-def _spread_by_weight(df: DataFrame, weight: Column) -> DataFrame:
-    """Partition ``df`` so that expanding each row ``weight`` times stays balanced.
-
-    Adaptive execution sizes a stage from its (small, weighted) input, so a
-    later expansion would otherwise run in very few tasks.  The rows are
-    checkpointed, their total weight is measured (one number comes back to
-    the driver) and they are spread over ``total / ENTRIES_PER_TASK``
-    partitions.
+def _repeated(df: DataFrame, weight: Column) -> DataFrame:
+    """Each row ``weight`` times, in tasks of about ``ENTRIES_PER_TASK`` rows.
+
+    A row is first cut into chunks of at most that many copies, so that a pair
+    of busy devices spreads over tasks as well.  Adaptive execution would size
+    the expansion from its small input; the number of copies is measured
+    instead, and one number comes back to the driver.
     """
-    kept = checkpointed(df.withColumn("_weight", weight))
-    total = kept.agg(F.sum("_weight")).first()[0] or 0
-    n_parts = max(1, math.ceil(total / ENTRIES_PER_TASK))
-    return kept.repartition(n_parts).drop("_weight")
+    last = F.expr(f"(_weight - 1) div {ENTRIES_PER_TASK}")
+    chunks = df.withColumn("_weight", weight.cast("bigint")).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    copies = F.least(F.lit(ENTRIES_PER_TASK).cast("bigint"), F.col("_weight") - F.col("_chunk") * ENTRIES_PER_TASK)
+    kept = checkpointed(chunks.withColumn("_copies", copies).drop("_weight", "_chunk"))
+    total = kept.agg(F.sum("_copies")).first()[0] or 0
+    spread = kept.repartition(max(1, math.ceil(total / ENTRIES_PER_TASK)))
+    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).drop("_copy", "_copies")
 
 
 def _expanded_lists(devices: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -187,7 +189,12 @@ def _expanded_lists(devices: DataFrame, pairs: DataFrame) -> DataFrame:
         F.sum(F.aggregate(F.coalesce("_s", F.array()), F.lit(0).cast("bigint"), lambda acc, x: acc + x["w"]))
     ).first()[0] or 0
     n_parts = max(1, math.ceil(total / ENTRIES_PER_TASK))
-    expand = F.flatten(F.transform("_s", lambda x: F.array_repeat(x["other_device_id"], x["w"].cast("int"))))
+    too_long = F.raise_error(F.lit("a neighbour list has over 2**31 entries, more than an array holds; use distinct=True")).cast("bigint")
+
+    def times(x: Column) -> Column:
+        return F.when(x["w"] >= (1 << 31) - 16, too_long).otherwise(x["w"]).cast("int")
+
+    expand = F.flatten(F.transform("_s", lambda x: F.array_repeat(x["other_device_id"], times(x))))
     return lists.repartition(n_parts, "device_id").select(
         "device_id", F.coalesce(expand, F.array().cast("array<string>")).alias("local_group")
     )
@@ -233,13 +240,8 @@ def device_pairs_within(df: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     ``n_left * n_right`` times to stand for each record pair.
     """
     pos = positions(df)
-    pairs = _spread_by_weight(pairs_within(pos, pos, radius_m), F.col("n") * F.col("o_n"))
-    return pairs.select(
-        "device_id",
-        F.col("o_device_id").alias("other_device_id"),
-        "distance_m",
-        F.explode(F.array_repeat(F.lit(0), (F.col("n") * F.col("o_n")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    pairs = _repeated(pairs_within(pos, pos, radius_m), F.col("n") * F.col("o_n"))
+    return pairs.select("device_id", F.col("o_device_id").alias("other_device_id"), "distance_m")
 
 
 def device_pair_distances(df: DataFrame, day: str = "2026-03-02", blocks: int = 16) -> DataFrame:
@@ -267,12 +269,13 @@ def device_pair_distances(df: DataFrame, day: str = "2026-03-02", blocks: int =
         F.explode(others).alias("_block"),
     )
     pairs = lhs.join(rhs, ["_block", "_other_block"]).where(F.col("device_id") != F.col("o_device_id"))
-    return pairs.select(
+    measured = pairs.select(
         "device_id",
         F.col("o_device_id").alias("other_device_id"),
         haversine_m("latitude", "longitude", "o_latitude", "o_longitude").alias("distance_m"),
-        F.explode(F.array_repeat(F.lit(0), (F.col("n") * F.col("o_n")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        (F.col("n") * F.col("o_n")).alias("w"),
+    )
+    return _repeated(measured, F.col("w")).drop("w")
 
 
 def device_groups_by_area(df: DataFrame, access_points: DataFrame, proximity: float = PROXIMITY) -> DataFrame:

@@ -137,6 +137,7 @@ def _parsed_fields(landing: DataFrame) -> DataFrame:
 
 
 def _typed_value(src: str, dest: str) -> Column:
+    """The field as its type; text fields stay as they are, also where an ingest would reject them."""
     t = F.col(f"_t_{src}")
     good = F.col(f"_ok_{src}")
     if dest == "date":
@@ -144,7 +145,7 @@ def _typed_value(src: str, dest: str) -> Column:
     elif dest in ("latitude", "longitude"):
         value = t.try_cast("double")
     elif dest in ("device_id", "user_id"):
-        value = t
+        return t.alias(dest)
     else:
         dtype = PAYMENT if src == "payment" else VOLUME
         value = t.try_cast(dtype)

@@ -26,17 +26,18 @@ def dedup_records(df: DataFrame) -> DataFrame:
     return df.select(*TRAFFIC_COLUMNS).distinct()
 
 
-def latest_versions(df: DataFrame) -> DataFrame:
+def latest_versions(df: DataFrame, tie_break: tuple[str, ...] = tuple(TIE_BREAK)) -> DataFrame:
     """The latest delivered version of each record.
 
     Per ``record_id``: greatest ``received_at``, then greatest ``payment``
     with NULL lowest; remaining ties are identical deliveries, any one wins.
     A record id repeats only a handful of times, so the per-key window never
-    holds more than a few rows.  Rows still tied are ordered by their other
-    columns, so reruns always return the same row.
+    holds more than a few rows.  Rows still tied are ordered by ``tie_break``,
+    so reruns return the same row; every column in it has to be read, so a
+    report over a few columns passes none.
     """
     w = Window.partitionBy("record_id").orderBy(
-        F.desc("received_at"), F.desc_nulls_last("payment"), *[F.desc_nulls_last(c) for c in TIE_BREAK]
+        F.desc("received_at"), F.desc_nulls_last("payment"), *[F.desc_nulls_last(c) for c in tie_break]
     )
     return (
         df.withColumn("_version", F.row_number().over(w))

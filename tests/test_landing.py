@@ -68,7 +68,7 @@ def expected(data_dir):
         reason, typed = None, {}
         for f in FIELDS:
             ok, v = check(f, clean(rec[f]))
-            typed[f] = v if ok else None
+            typed[f] = v if ok or f == "user_id" else None  # an id with too few parts is rejected, not changed
             if not ok and reason is None:
                 reason = f
         out[(rec["file_name"], rec["line_no"])] = (reason, typed)
