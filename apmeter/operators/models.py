@@ -81,9 +81,11 @@ def daily_traffic_forecast(df: DataFrame, horizon_days: int = 7, weeks: int = 4,
 
     Seasonal by weekday and robust to outliers: the forecast for a day is the
     median of the device's volumes on the same weekday over the last
-    ``weeks`` weeks, a day without records counting as zero.  Each median
-    sees at most ``weeks`` values.  ``until`` (a date) ends the history; by
-    default the last day in the data.  Returns ``device_id, day,
+    ``weeks`` weeks.  A day without records counts as zero from the device's
+    first day on; a weekday not yet seen since then gets the device's mean
+    daily volume.  Every device of the history has a forecast, which is zero
+    once it has been silent for ``weeks`` weeks.  ``until`` (a date) ends the
+    history; by default the last day in the data.  Returns ``device_id, day,
     forecast_volume``.
     """
     daily = daily_device_volume(df)
@@ -91,30 +93,37 @@ def daily_traffic_forecast(df: DataFrame, horizon_days: int = 7, weeks: int = 4,
         [(until,)], "_last date"
     )
     span = 7 * weeks
-    hist = daily.join(F.broadcast(last), (F.col("day") <= F.col("_last")) & (F.col("day") > F.date_sub("_last", span)))
-    seen = hist.groupBy("device_id", F.dayofweek("day").alias("wd")).agg(F.collect_list("volume").alias("_v"))
-    padded = F.array_sort(F.concat("_v", F.array_repeat(F.lit(0.0), F.lit(weeks) - F.size("_v"))))
-    lo = F.element_at(padded, (weeks + 1) // 2)
-    hi = F.element_at(padded, weeks // 2 + 1)
-    by_weekday = seen.select("device_id", "wd", ((lo + hi) / 2).alias("forecast_volume"))
-    devices = hist.select("device_id", "_last").distinct()
+    history = daily.join(F.broadcast(last), F.col("day") <= F.col("_last"))
+    recent = F.col("day") > F.date_sub("_last", span)
+    devices = history.groupBy("device_id", "_last").agg(
+        F.min("day").alias("_first"), F.coalesce(F.sum(F.when(recent, F.col("volume"))), F.lit(0.0)).alias("_total")
+    )
+    seen = history.where(recent).groupBy("device_id", F.dayofweek("day").alias("wd")).agg(F.collect_list("volume").alias("_v"))
     future = devices.select(
-        "device_id", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("day")
+        "device_id", "_first", "_last",
+        (F.col("_total") / F.least(F.date_diff("_last", "_first") + 1, F.lit(span))).alias("_mean"),
+        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("day"),
     ).withColumn("wd", F.dayofweek("day"))
-    return future.join(by_weekday, ["device_id", "wd"], "left").select(
-        "device_id", "day", F.coalesce("forecast_volume", F.lit(0.0)).alias("forecast_volume")
+    weeks_ahead = F.ceil(F.date_diff("day", "_last") / 7).cast("int")
+    same_weekday = F.date_sub("day", 7 * weeks_ahead)
+    n = F.least(F.lit(weeks), F.floor(F.date_diff(same_weekday, "_first") / 7) + 1).cast("int")
+    values = F.coalesce("_v", F.array().cast("array<double>"))
+    padded = F.array_sort(F.concat(values, F.array_repeat(F.lit(0.0), F.col("_n") - F.size(values))))
+    lo, hi = (F.get(padded, F.floor(k / 2).cast("int")) for k in (F.col("_n") - 1, F.col("_n")))
+    return future.join(seen, ["device_id", "wd"], "left").withColumn("_n", n).select(
+        "device_id", "day", F.when(F.col("_n") > 0, (lo + hi) / 2).otherwise(F.col("_mean")).alias("forecast_volume")
     )
 
 
-FEATURES = ["n_records", "volume", "charge", "n_devices", "null_payment_share", "prior_days", "prior_underpaid_share",
-            "prior_gap_share"]
+FEATURES = ["n_records", "volume", "charge", "n_devices", "prior_days", "prior_underpaid_share", "prior_gap_share",
+            "prior_null_share"]
 
 
 def user_day_features(df: DataFrame) -> DataFrame:
     """Per user and UTC day: activity, charge and the user's history before that day.
 
     ``underpaid`` is the label: payments below the charge that day (NULL when
-    either total is missing).  History features use only earlier days.
+    either total is missing).  Payments enter the features from earlier days only.
     """
     users = resolved_users(df.where(F.col("date").isNotNull()), name_col=None).withColumn("day", utc_day("date"))
     charge = record_charge()
@@ -125,7 +134,7 @@ def user_day_features(df: DataFrame) -> DataFrame:
         F.sum(charge).alias("_expected"),
         F.sum("payment").alias("_paid"),
         F.count_distinct("device_id").cast("double").alias("n_devices"),
-        F.avg(F.col("payment").isNull().cast("double")).alias("null_payment_share"),
+        F.avg(F.col("payment").isNull().cast("double")).alias("_null_share"),
     )
     daily = daily.withColumns(
         {
@@ -140,8 +149,9 @@ def user_day_features(df: DataFrame) -> DataFrame:
             "prior_days": F.count(F.lit(1)).over(past).cast("double"),
             "prior_underpaid_share": F.coalesce(F.avg(F.col("underpaid").cast("double")).over(past), F.lit(-1.0)),
             "prior_gap_share": F.coalesce(F.avg("_gap").over(past), F.lit(-1.0)),
+            "prior_null_share": F.coalesce(F.avg("_null_share").over(past), F.lit(-1.0)),
         }
-    ).drop("_expected", "_paid", "_gap")
+    ).drop("_expected", "_paid", "_gap", "_null_share")
 
 
 def underpayment_risk_model(df: DataFrame, train_until=None, seed: int = 7) -> DataFrame:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from apmeter.operators.identity import canonical_user_names
 from apmeter.plans.storage import checkpointed
-from apmeter.plans.tables import read_or_empty, table_exists
+from apmeter.plans.tables import read_or_empty
 from apmeter.schema import USER_DIRECTORY_SCHEMA
 
+VERSIONS_SCHEMA = StructType([StructField("run", LongType()), StructField("folder", StringType())])
 DEFAULT_RUN_TIME = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
 
@@ -59,6 +63,25 @@ def directory_name_mismatches(directory: DataFrame, traffic: DataFrame) -> DataF
     )
 
 
+def _last_version(spark: SparkSession, directory_path: str) -> tuple[int, str | None]:
+    log = read_or_empty(spark, os.path.join(directory_path, "versions"), VERSIONS_SCHEMA)
+    last = log.orderBy(F.desc("run")).limit(1).collect()
+    return (last[0]["run"], last[0]["folder"]) if last else (0, None)
+
+
+def read_user_directory(spark: SparkSession, directory_path: str) -> DataFrame:
+    """The directory as the last completed merge left it; empty before the first."""
+    folder = _last_version(spark, directory_path)[1]
+    if folder is None:
+        return spark.createDataFrame([], USER_DIRECTORY_SCHEMA)
+    return spark.read.schema(USER_DIRECTORY_SCHEMA).parquet(os.path.join(directory_path, folder))
+
+
+def _switch_version(spark: SparkSession, directory_path: str, run: int, folder: str) -> None:
+    row = spark.createDataFrame([(run, folder)], VERSIONS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(os.path.join(directory_path, "versions"))
+
+
 def upsert_user_directory(
     spark: SparkSession,
     traffic: DataFrame,
@@ -66,20 +89,23 @@ def upsert_user_directory(
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     seed: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge canonical names into the directory table at ``directory_path`` in place.
+    """Merge canonical names into the directory table at ``directory_path``.
 
-    ``seed`` is the directory to start from when no table exists yet (for
-    example an export of the current directory).  The merged directory is
-    checkpointed before it replaces the table, so the table is never read
-    and overwritten by one job.  A rerun with the same traffic finds every
-    name equal and rewrites the same content.
+    ``seed`` is the directory to start from when no merge has completed yet
+    (for example an export of the current directory).  Each merge writes a new
+    folder and then logs it as the current version, so a run that stops early
+    leaves the last version in force.  Older versions stay until their owner
+    removes them.  A rerun with the same traffic finds every name equal.
     """
-    if seed is not None and not table_exists(spark, directory_path):
+    run, folder = _last_version(spark, directory_path)
+    if folder is None and seed is not None:
         directory = seed.select(*USER_DIRECTORY_SCHEMA.fieldNames())
     else:
-        directory = read_or_empty(spark, directory_path, USER_DIRECTORY_SCHEMA)
+        directory = read_user_directory(spark, directory_path)
     merged = checkpointed(merge_user_directory(directory, canonical_user_names(traffic), run_time))
-    merged.select(*USER_DIRECTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(directory_path)
+    folder = f"merge-{uuid.uuid4().hex[:12]}"
+    merged.select(*USER_DIRECTORY_SCHEMA.fieldNames()).write.parquet(os.path.join(directory_path, folder))
+    _switch_version(spark, directory_path, run + 1, folder)
     return merged
 
 

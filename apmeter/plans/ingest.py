@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apmeter.operators.quality import landing_verdicts
-from apmeter.plans.tables import overwrite_partitions
+from apmeter.plans.tables import by_partition, overwrite_partitions
 from apmeter.schema import SOURCE_FIELD_NAMES
 
 
@@ -35,8 +35,8 @@ def ingest_landing(landing: DataFrame, output_dir: str) -> DataFrame:
     )
     acc_path = os.path.join(output_dir, "accepted")
     rej_path = os.path.join(output_dir, "quarantine")
-    overwrite_partitions(accepted.repartition("landing_day"), acc_path, ["landing_day"])
-    overwrite_partitions(rejected.repartition("landing_day"), rej_path, ["landing_day"])
+    overwrite_partitions(by_partition(accepted, "landing_day"), acc_path, ["landing_day"])
+    overwrite_partitions(by_partition(rejected, "landing_day"), rej_path, ["landing_day"])
     acc = spark.read.parquet(acc_path).select(
         "file_name", "line_no", F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason")
     )

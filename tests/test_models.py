@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from apmeter.functions.geo import haversine_m
 from apmeter.operators import models, versions
 from apmeter.sources import read_traffic
+from tests.rows import day, record, traffic
 
 
 def test_sites_assign_each_device_to_its_nearest_centre(spark, sf001):
@@ -42,6 +43,24 @@ def test_forecast_beats_zero_on_held_out_week(spark, sf001):
     assert err["m"] < err["z"]
 
 
+def test_forecast_counts_days_from_the_first_one_seen(spark):
+    steady = [record(device_id="ap-1", date=day(2026, 4, d), traffic_in=10, traffic_out=0) for d in range(20, 27)]
+    silent = [record(device_id="ap-2", date=day(2026, 1, 5), traffic_in=10, traffic_out=0)]
+    new = [record(device_id="ap-3", date=day(2026, 4, d), traffic_in=4, traffic_out=2) for d in (25, 26)]
+    rows = models.daily_traffic_forecast(traffic(spark, steady + silent + new)).collect()
+    assert len(rows) == 21
+    assert {(r.device_id, r.forecast_volume) for r in rows} == {("ap-1", 10.0), ("ap-2", 0.0), ("ap-3", 6.0)}
+
+
+def test_risk_features_ignore_payments_of_the_scored_day(spark):
+    def features(payment):
+        rows = [record(user_id="p_a_1", date=day(2026, 4, 1), payment=1), record(user_id="p_a_1", date=day(2026, 4, 2), payment=payment)]
+        last = models.user_day_features(traffic(spark, rows)).orderBy("day").collect()[-1]
+        return [last[f] for f in models.FEATURES]
+
+    assert features(None) == features(5)
+
+
 def _auc(rows):
     pos = [s for s, y in rows if y]
     neg = [s for s, y in rows if not y]

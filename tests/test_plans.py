@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from apmeter.operators import billing, versions
 from apmeter.operators.identity import canonical_user_names
+from apmeter.plans import directory, records
 from apmeter.plans.directory import merge_user_directory, upsert_user_directory
 from apmeter.plans.records import (
     IncrementalPaymentCheck,
@@ -101,6 +103,46 @@ def test_corrections_replace_earlier_versions(spark, scratch):
     assert [r.payment_correct for r in job.verdicts().collect()] == [True]
 
 
+def test_correction_that_empties_a_day(spark, scratch):
+    same = {"user_id": "p_a_1", "traffic_in": 1, "price_in": 1, "traffic_out": 0, "price_out": 0}
+    first = record(record_id=1, date=day(2026, 3, 1), payment=0, received_at=day(2026, 3, 1, 1), **same)
+    stays = record(record_id=2, date=day(2026, 3, 5), payment=1, received_at=day(2026, 3, 1, 1), **same)
+    joins = record(record_id=3, date=day(2026, 3, 5), payment=0, received_at=day(2026, 3, 1, 1), **same)
+    moved = [record(record_id=1, date=day(2026, 3, 2), payment=1, received_at=day(2026, 3, 4), **same),
+             record(record_id=3, date=day(2026, 3, 2), payment=1, received_at=day(2026, 3, 4), **same)]
+    t = traffic(spark, [first, stays, joins, *moved])
+    job = IncrementalPaymentCheck(spark, scratch)
+    job.run(t, day(2026, 3, 3))
+    assert {r.day.day: r.payment_correct for r in job.verdicts().collect()} == {1: False, 5: False}
+
+    # The next run stops after it has merged the records.
+    def stop(*args):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(records, "daily_payment_check", stop)
+        with pytest.raises(InterruptedError):
+            job.run(t, day(2026, 3, 6))
+    IncrementalPaymentCheck(spark, scratch).run(t, day(2026, 3, 6))
+    assert {r.day.day: r.payment_correct for r in job.verdicts().collect()} == {2: True, 5: True}
+    table = records.read_records(spark, job.records_path)
+    assert {(r.record_id, r.day.day) for r in table.collect()} == {(1, 2), (2, 5), (3, 2)}
+
+
+def test_stopped_directory_merge_keeps_the_last_version(spark, scratch):
+    seed = spark.createDataFrame([("9", "ivy", day(2025, 1, 1), "active")], USER_DIRECTORY_SCHEMA)
+    upsert_user_directory(spark, traffic(spark, [record(user_id="p_ann_1")]), scratch, seed=seed)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(directory, "_switch_version", stop)
+        with pytest.raises(InterruptedError):
+            upsert_user_directory(spark, traffic(spark, [record(user_id="p_bo_2")]), scratch)
+    assert {r.user_num_id for r in directory.read_user_directory(spark, scratch).collect()} == {"1", "9"}
+
+
 def test_directory_merge_and_rerun(spark, scratch):
     rows = [("1", "ann", day(2025, 1, 1), "active"), ("2", None, day(2025, 1, 1), "closed"),
             ("3", "cy", day(2025, 1, 1), "active")]
