@@ -116,21 +116,24 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             found = _shingles(batch["text"].to_pylist())
             full = [i for i, (s, _) in enumerate(found) if len(s)]
             bands: list[list[int] | None] = [None] * len(found)
+            totals = np.zeros(len(found))
             if full:
                 shingles, times = (np.concatenate([found[i][k] for i in full]) for k in (0, 1))
                 sizes = np.array([len(found[i][0]) for i in full])
-                draws = draw(shingles, _weights(shingles, times, idf.value), np.cumsum(sizes) - sizes)
+                weights, starts = _weights(shingles, times, idf.value), np.cumsum(sizes) - sizes
+                totals[full] = np.add.reduceat(weights, starts)
+                draws = draw(shingles, weights, starts)
                 keys = np.stack([_band_key(draws[:, b * DRAWS : (b + 1) * DRAWS], b) for b in range(BANDS)], axis=1)
                 for i, row in zip(full, keys.view(np.int64).tolist()):
                     bands[i] = row
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["digest"], pa.array(bands, pa.list_(pa.int64()))], ["row", "doc_id", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["digest"], pa.array(bands, pa.list_(pa.int64())), pa.array(totals)], ["row", "doc_id", "digest", "bands", "weight"])
 
     digest = F.md5("text").alias("digest")
-    signed = written(docs.select("row", F.col("doc_id").cast("long"), digest, "text").mapInArrow(sign, "row long, doc_id long, digest string, bands array<long>"), "signed")
+    signed = written(docs.select("row", F.col("doc_id").cast("long"), digest, "text").mapInArrow(sign, "row long, doc_id long, digest string, bands array<long>, weight double"), "signed")
 
     # Equal texts are one node, named by their smallest row.
-    nodes = written(signed.groupBy("digest").agg(F.min("row").alias("node"), F.min_by("bands", "row").alias("bands")), "texts")
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    nodes = written(signed.groupBy("digest").agg(F.min("row").alias("node"), F.min_by("bands", "row").alias("bands"), F.min_by("weight", "row").alias("weight")), "texts")
+    entries = nodes.select("node", "weight", F.explode("bands").alias("bucket"))
     busy = written(entries.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     open_entries = written(entries.join(busy, "bucket"), "entries")
     links = written(_compare(docs, open_entries, idf, similarity), "links")
@@ -148,7 +151,10 @@ def _band_key(draws: np.ndarray, band: int) -> np.ndarray:
 
 
 def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> DataFrame:
-    """Links ``src, dst`` between texts of ``entries(node, bucket)`` that are similar enough."""
+    """Links ``src, dst`` between texts of ``entries(node, weight, bucket)`` that are similar enough.
+
+    Texts whose total weights are too far apart for ``similarity`` need no comparison.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1)
@@ -157,19 +163,25 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        last: tuple[int | None, tuple] = (None, ())
-
-        def weighted(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-            shingles, times = _shingles([unpack.decompress(packed).decode()])[0]
-            return shingles, _weights(shingles, times, idf.value)
+        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # a text meets several centres in a task
+        held = 0
+
+        def weighted(node: int, packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+            nonlocal held
+            if node not in known:
+                if held > 2_000_000:
+                    known.clear()
+                    held = 0
+                shingles, times = _shingles([unpack.decompress(packed.as_py()).decode()])[0]
+                known[node] = shingles, _weights(shingles, times, idf.value)
+                held += len(shingles)
+            return known[node]
 
         for batch in batches:
             alike = []
-            for i in range(batch.num_rows):
-                centre = batch["centre"][i].as_py()
-                if last[0] != centre:
-                    last = (centre, weighted(batch["centre_packed"][i].as_py()))
-                alike.append(weighted_jaccard(weighted(batch["packed"][i].as_py()), last[1]) >= similarity)
+            for i, (node, centre) in enumerate(zip(batch["node"].to_pylist(), batch["centre"].to_pylist())):
+                a, b = weighted(node, batch["packed"][i]), weighted(centre, batch["centre_packed"][i])
+                alike.append(weighted_jaccard(a, b) >= similarity)
             yield pa.RecordBatch.from_arrays([batch["node"], batch["centre"], pa.array(alike, pa.bool_())], ["node", "centre", "alike"])
 
     spark = docs.sparkSession
@@ -183,16 +195,17 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
         leads = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("n > 1")
         leads = written(leads.select("bucket", "n", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("lead")), "leads")
         drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(extra)), F.col("n")) < extra
-        open_entries = written(entries.join(leads, "bucket").select("node", "bucket", ((F.col("node") == F.col("lead")) | drawn).alias("central")), "entries")
-        centres = open_entries.where("central").select("bucket", F.col("node").alias("centre"))
-        pairs = written(open_entries.join(centres, "bucket").where("node > centre or (node < centre and not central)").select("node", "bucket", "centre"), "pairs")
+        open_entries = written(entries.join(leads, "bucket").select("node", "weight", "bucket", ((F.col("node") == F.col("lead")) | drawn).alias("central")), "entries")
+        centres = open_entries.where("central").select("bucket", F.col("node").alias("centre"), F.col("weight").alias("centre_weight"))
+        near = F.least("weight", "centre_weight") >= (similarity - 1e-9) * F.greatest("weight", "centre_weight")
+        pairs = written(open_entries.join(centres, "bucket").where("node > centre or (node < centre and not central)").where(near).select("node", "bucket", "centre"), "pairs")
         left = written(pairs.select("node", "centre").distinct().join(texts, "node"), "compared")
         right = texts.select(F.col("node").alias("centre"), F.col("packed").alias("centre_packed"))
         checked = written(left.join(right, "centre").select("node", "centre", "packed", "centre_packed").mapInArrow(verify, "node long, centre long, alike boolean"), "checked")
         alike = checked.where("alike").select("node", "centre")
         links = links.union(alike.select(F.col("node").alias("src"), F.col("centre").alias("dst")))
         linked = pairs.join(alike, ["node", "centre"]).select("node", "bucket").distinct()
-        entries = written(open_entries.where("not central").select("node", "bucket").join(linked, ["node", "bucket"], "left_anti"), "entries")
+        entries = written(open_entries.where("not central").select("node", "weight", "bucket").join(linked, ["node", "bucket"], "left_anti"), "entries")
         extra = 4 * extra or 4
     return links
 
