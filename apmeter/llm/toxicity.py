@@ -14,10 +14,11 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def subwords(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(
-    bags: list[tuple[int, list[str], list[int]]],
+    bags: Iterable[tuple[int, list[str], list[int]]],
     toxic_share: float,
     buckets: int = 1 << 18,
     dim: int = 2,
@@ -76,56 +77,70 @@ def train(
     Returns a number per n-gram bucket, that of an average word, and the bias,
     all of the toxic class against the other.
     """
-    weights = np.zeros(buckets, np.float32)
-    if len({label for label, _, _ in bags}) < 2:
-        return weights, 0.0, float(np.log((toxic_share + 1e-3) / (1 - toxic_share + 1e-3)))
+    vocabulary: dict[str, int] = {}
+    labels, rows = [], []  # a row has its words' numbers and their shares of the text's mean
+    for label, words, counts in bags:
+        labels.append(label)
+        at = np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in words), np.int32, len(words))
+        rows.append((at, np.asarray(counts, np.float32) * (gain / (sum(counts) + SILENT_WORDS))))
+    if len(set(labels)) < 2:
+        return np.zeros(buckets, np.float32), 0.0, float(np.log((toxic_share + 1e-3) / (1 - toxic_share + 1e-3)))
     rng = np.random.default_rng(seed)
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, words, _ in bags for w in words))}
-    grams, owner = subwords(list(vocabulary), buckets)
-    order = np.argsort(owner, kind="stable")
-    grams, sizes = grams[order], np.bincount(owner, minlength=len(vocabulary))
-    starts = np.cumsum(sizes) - sizes
+    grams, sizes, texts = _word_grams(list(vocabulary), rows, buckets, least)
+    kept = np.fromiter(map(len, grams), np.int64, len(grams))
+    starts, grams = np.cumsum(kept) - kept, np.concatenate(grams)
 
     vectors = rng.uniform(-0.5, 0.5, (buckets, dim)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.5, (dim, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen, seen_softmax, seen_bias = np.full(buckets, 1e-6, np.float32), np.full((dim, 2), 1e-6), np.full(2, 1e-6)
-    labels = np.array([label for label, _, _ in bags])
+    labels = np.array(labels)
     each = np.where(labels == 1, toxic_share / max(labels.mean(), 1e-9), (1 - toxic_share) / max(1 - labels.mean(), 1e-9))
-    rows = []
-    for _, words, counts in bags:
-        at = np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words))
-        share = np.asarray(counts, np.float32) / (sum(counts) + SILENT_WORDS) / sizes[at]
-        first = np.repeat(starts[at] - (np.cumsum(sizes[at]) - sizes[at]), sizes[at])
-        rows.append((grams[first + np.arange(len(first))], np.repeat(share, sizes[at]) * gain))
-    texts = np.zeros(buckets, np.int64)
-    for ids, _ in rows:
-        texts[np.unique(ids)] += 1
-    rows = [(ids[k], share[k]) for ids, share in rows for k in [texts[ids] >= least]]
     for epoch in range(epochs):
         rate = 0.2 * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 48)):
-            ids, share = np.concatenate([rows[i][0] for i in batch]), np.concatenate([rows[i][1] for i in batch])
+            share = np.concatenate([rows[i][1] for i in batch])
             text = np.repeat(np.arange(len(batch)), [len(rows[i][0]) for i in batch])
-            part = vectors[ids] * share[:, None]
-            mean = np.stack([np.bincount(text, part[:, k], len(batch)) for k in range(dim)], axis=1)
+            words, word = np.unique(np.concatenate([rows[i][0] for i in batch]), return_inverse=True)
+            n = kept[words]
+            owner = np.repeat(np.arange(len(words)), n)
+            ids = grams[np.repeat(starts[words] - np.cumsum(n) + n, n) + np.arange(len(owner))]
+            means = [np.bincount(owner, vectors[ids, k], len(words)) / sizes[words] for k in range(dim)]
+            mean = np.stack([np.bincount(text, m[word] * share, len(batch)) for m in means], axis=1)
             z = mean @ softmax + bias
             p = np.exp(z - z.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
             p[np.arange(len(batch)), labels[batch]] -= 1
             error = p * each[batch, None] / len(batch)
             pull = error @ softmax.T
+            pulls = [np.bincount(word, share * pull[text, k], len(words)) / sizes[words] for k in range(dim)]
             used, at = np.unique(ids, return_inverse=True)
-            step = np.stack([np.bincount(at, share * pull[text, k], len(used)) for k in range(dim)], axis=1)
+            step = np.stack([np.bincount(at, p[owner], len(used)) for p in pulls], axis=1)
             seen[used] += (step**2).mean(axis=1)
             vectors[used] -= (1.5 * rate * step / np.sqrt(seen[used])[:, None]).astype(np.float32)
             for value, slope, total in ((softmax, mean.T @ error, seen_softmax), (bias, error.sum(axis=0), seen_bias)):
                 total += slope**2
                 value -= (rate * slope / np.sqrt(total)).astype(np.float32)
     weights = np.where(texts >= least, vectors @ (softmax[:, 1] - softmax[:, 0]) * gain, 0).astype(np.float32)
-    means = [weights[ids] @ share / gain for ids, share in rows]
+    worth = np.bincount(np.repeat(np.arange(len(kept)), kept), weights[grams], len(kept)) / sizes
+    means = [worth[at] @ share / gain for at, share in rows]
     return weights, float(np.average(means, weights=each)), float(bias[1] - bias[0])
 
 
+def _word_grams(vocabulary: list[str], rows: list[tuple[np.ndarray, np.ndarray]], buckets: int, least: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each word's n-grams that at least ``least`` texts have, its number of all n-grams, and each n-gram's number of texts."""
+    grams: list[np.ndarray] = []
+    for start in range(0, len(vocabulary), 20_000):
+        part = vocabulary[start : start + 20_000]
+        found, owner = subwords(part, buckets)
+        found = found[np.argsort(owner, kind="stable")].astype(np.int32)
+        grams.extend(np.split(found, np.cumsum(np.bincount(owner, minlength=len(part)))[:-1]))
+    texts = np.zeros(buckets, np.int64)
+    for at, _ in rows:
+        if len(at):
+            texts[np.unique(np.concatenate([grams[i] for i in at]))] += 1
+    return [g[texts[g] >= least] for g in grams], np.fromiter(map(len, grams), np.int64, len(grams)), texts
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> tuple[np.ndarray, float, float]:
     """Trains on about ``per_label`` texts of either label of ``labels(doc_id, toxic)``.
 
@@ -134,21 +149,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1500) ->
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = marks.agg(F.avg("toxic")).first()[0] or 0.0
     sample = bounded_sample(marks, "toxic", per_label).dropDuplicates(["doc_id"])
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("digest", F.xxhash64("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bags = [Counter(text_words(t.as_py())) for t in batch["text"]]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
+                "digest": batch["digest"],
                 "toxic": batch["toxic"].cast(pa.int32()),
                 "words": pa.array([list(b) for b in bags], pa.list_(pa.string())),
                 "counts": pa.array([list(b.values()) for b in bags], pa.list_(pa.int32())),
             })
 
-    bags = rows.mapInArrow(count, "doc_id long, toxic int, words array<string>, counts array<int>").toArrow()
-    found = sorted(zip(*(bags[c].to_pylist() for c in ("doc_id", "toxic", "words", "counts"))))
-    return train([x[1:] for x in found if x[2]], float(share))
+    bags = rows.mapInArrow(count, "doc_id long, digest long, toxic int, words array<string>, counts array<int>").toArrow()
+    columns = [bags[c] for c in ("toxic", "words", "counts")]
+    order = pc.sort_indices(bags, [("doc_id", "ascending"), ("digest", "ascending")])
+    found = ([c[i].as_py() for c in columns] for i in order.to_pylist())
+    return train((bag for bag in found if bag[1]), float(share))
 
 
 def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float, float], threshold: float = 0.3) -> DataFrame:
