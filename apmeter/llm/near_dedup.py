@@ -25,7 +25,12 @@ from apmeter.plans.storage import written
 #: Shingle hashes fall into so many cells for the document frequencies.  A text of
 #: 500 shingles touches one cell in 260, so a shingle counts as rare below that share.
 CELLS = 1 << 17
-BANDS, DRAWS = 8, 3
+#: Texts 0.8 alike share a band with a chance of 0.996, texts 0.5 alike with one of 0.36, texts 0.3 alike with one of 0.03.
+BANDS, DRAWS = 14, 5
+#: Two bits of each of 64 draws make a text's sketch.  Sketches of texts 0.8 alike differ in 13 of
+#: the 128 bits on average, with a deviation of 4.  Three deviations more rule a pair out, which loses
+#: one in a thousand pairs at that similarity, fewer than the bands do, and hardly any above it.
+SKETCHED = 64
 
 _rng = np.random.default_rng(20)
 _GAMMA = _rng.gamma(2, 1, 1 << 16).astype(np.float32)
@@ -48,7 +53,13 @@ def _weights(shingles: np.ndarray, times: np.ndarray, idf: np.ndarray) -> np.nda
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """``ln(1 + documents / documents with a shingle in the cell)`` for each cell, over all of ``docs(text)``."""
+    """Each cell's inverse document frequency over all of ``docs(text)``, smoothed to lie between 1 and 2.
+
+    It is one plus ``ln(1 + documents / documents with a shingle in the cell)``,
+    as a share of its largest value.  Without the one, the words changed in a
+    copy would outweigh the text it shares with thousands of other copies, and
+    the larger a group of near copies, the less alike they would count.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, texts = np.zeros(CELLS, np.int64), 0
@@ -64,7 +75,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     cells, n = sums["cell"].to_numpy(), sums["n"].to_numpy()
     with_cell = np.ones(CELLS)
     with_cell[cells[cells >= 0]] = n[cells >= 0]
-    return np.log1p(n[cells < 0].sum() / with_cell)
+    texts = n[cells < 0].sum()
+    return 1 + np.log1p(texts / with_cell) / np.log1p(max(texts, 1))
 
 
 def draw(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -116,24 +128,25 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             found = _shingles(batch["text"].to_pylist())
             full = [i for i, (s, _) in enumerate(found) if len(s)]
             bands: list[list[int] | None] = [None] * len(found)
-            totals = np.zeros(len(found))
+            totals, sketches = np.zeros(len(found)), np.zeros((2, len(found)), np.int64)
             if full:
                 shingles, times = (np.concatenate([found[i][k] for i in full]) for k in (0, 1))
                 sizes = np.array([len(found[i][0]) for i in full])
                 weights, starts = _weights(shingles, times, idf.value), np.cumsum(sizes) - sizes
                 totals[full] = np.add.reduceat(weights, starts)
                 draws = draw(shingles, weights, starts)
+                sketches[:, full] = _sketch(draws)
                 keys = np.stack([_band_key(draws[:, b * DRAWS : (b + 1) * DRAWS], b) for b in range(BANDS)], axis=1)
                 for i, row in zip(full, keys.view(np.int64).tolist()):
                     bands[i] = row
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["digest"], pa.array(bands, pa.list_(pa.int64())), pa.array(totals)], ["row", "doc_id", "digest", "bands", "weight"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["digest"], pa.array(bands, pa.list_(pa.int64())), pa.array(totals), *map(pa.array, sketches)], ["row", "doc_id", "digest", "bands", "weight", "sketch0", "sketch1"])
 
     digest = F.md5("text").alias("digest")
-    signed = written(docs.select("row", F.col("doc_id").cast("long"), digest, "text").mapInArrow(sign, "row long, doc_id long, digest string, bands array<long>, weight double"), "signed")
+    signed = written(docs.select("row", F.col("doc_id").cast("long"), digest, "text").mapInArrow(sign, "row long, doc_id long, digest string, bands array<long>, weight double, sketch0 long, sketch1 long"), "signed")
 
     # Equal texts are one node, named by their smallest row.
-    nodes = written(signed.groupBy("digest").agg(F.min("row").alias("node"), F.min_by("bands", "row").alias("bands"), F.min_by("weight", "row").alias("weight")), "texts")
-    entries = nodes.select("node", "weight", F.explode("bands").alias("bucket"))
+    nodes = written(signed.groupBy("digest").agg(F.min("row").alias("node"), *(F.min_by(c, "row").alias(c) for c in ("bands", *_TRAITS))), "texts")
+    entries = nodes.select("node", *_TRAITS, F.explode("bands").alias("bucket"))
     busy = written(entries.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     open_entries = written(entries.join(busy, "bucket"), "entries")
     links = written(_compare(docs, open_entries, idf, similarity), "links")
@@ -142,6 +155,19 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return signed.select("row", "doc_id", "digest").join(written(named, "named"), "digest").select("row", "doc_id", "class_id")
 
 
+#: What rules out most unlike pairs without their texts.
+_TRAITS = ("weight", "sketch0", "sketch1")
+#: Rounds of comparisons after which the classes found so far are looked up.
+_ROUNDS_BEFORE_CLASSES = 2
+
+
+def _sketch(draws: np.ndarray) -> np.ndarray:
+    """The lowest bit of ``SKETCHED`` draws of each text as one number, the next bit of each as another."""
+    place = np.arange(SKETCHED, dtype=np.uint64)
+    bits = [((draws[:, :SKETCHED] >> np.uint64(k)) & np.uint64(1)) << place for k in (0, 1)]
+    return np.stack([np.bitwise_or.reduce(b, axis=1).view(np.int64) for b in bits])
+
+
 def _band_key(draws: np.ndarray, band: int) -> np.ndarray:
     """One hash for each row of a band's draws."""
     key = np.full(len(draws), band + 1, np.uint64)
@@ -151,9 +177,10 @@ def _band_key(draws: np.ndarray, band: int) -> np.ndarray:
 
 
 def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> DataFrame:
-    """Links ``src, dst`` between texts of ``entries(node, weight, bucket)`` that are similar enough.
+    """Links ``src, dst`` between texts of ``entries(node, bucket)`` that are similar enough.
 
-    Texts whose total weights are too far apart for ``similarity`` need no comparison.
+    Texts whose total weights or sketches are too far apart for ``similarity``
+    need no comparison, nor do texts that earlier links have put into one class.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,19 +212,27 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
             yield pa.RecordBatch.from_arrays([batch["node"], batch["centre"], pa.array(alike, pa.bool_())], ["node", "centre", "alike"])
 
     spark = docs.sparkSession
+    unlike = SKETCHED * (1 - similarity)  # draws that differ, each in one bit of its two on average
+    bits_apart = int(unlike + 3 * np.sqrt(unlike * (1.5 - unlike / SKETCHED)))
     packed = docs.select("row", "text").mapInArrow(pack, "node long, packed binary")
     texts = written(packed.join(entries.select("node").distinct(), "node", "left_semi"), "candidates")
     links = spark.createDataFrame([], "src long, dst long")
-    extra = 0
+    extra = rounds = 0
+    entries = entries.withColumn("class", F.col("node"))
     while entries.limit(1).count():
+        if rounds == _ROUNDS_BEFORE_CLASSES:
+            classes = written(connected_components(links), "classes")
+            entries = written(entries.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component"), "entries")
         # Half of the bands take their smallest text as a centre, half the largest, so that more different pairs meet.
-        # Every further round draws four times as many more, so that buckets of unlike texts take few rounds.
-        leads = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("n > 1")
+        # Every further round draws sixteen times as many more, so that buckets of unlike texts take few rounds.
+        leads = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"), (F.min("class") < F.max("class")).alias("mixed")).where("mixed")
         leads = written(leads.select("bucket", "n", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("lead")), "leads")
         drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(extra)), F.col("n")) < extra
-        open_entries = written(entries.join(leads, "bucket").select("node", "weight", "bucket", ((F.col("node") == F.col("lead")) | drawn).alias("central")), "entries")
-        centres = open_entries.where("central").select("bucket", F.col("node").alias("centre"), F.col("weight").alias("centre_weight"))
+        open_entries = written(entries.join(leads, "bucket").select("node", "class", *_TRAITS, "bucket", ((F.col("node") == F.col("lead")) | drawn).alias("central")), "entries")
+        centres = open_entries.where("central").select("bucket", F.col("node").alias("centre"), *(F.col(c).alias(f"centre_{c}") for c in ("class", *_TRAITS)))
         near = F.least("weight", "centre_weight") >= (similarity - 1e-9) * F.greatest("weight", "centre_weight")
+        near &= F.col("class") != F.col("centre_class")
+        near &= sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre_{c}"))) for c in _TRAITS[1:]) <= bits_apart
         pairs = written(open_entries.join(centres, "bucket").where("node > centre or (node < centre and not central)").where(near).select("node", "bucket", "centre"), "pairs")
         left = written(pairs.select("node", "centre").distinct().join(texts, "node"), "compared")
         right = texts.select(F.col("node").alias("centre"), F.col("packed").alias("centre_packed"))
@@ -205,8 +240,9 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
         alike = checked.where("alike").select("node", "centre")
         links = links.union(alike.select(F.col("node").alias("src"), F.col("centre").alias("dst")))
         linked = pairs.join(alike, ["node", "centre"]).select("node", "bucket").distinct()
-        entries = written(open_entries.where("not central").select("node", "weight", "bucket").join(linked, ["node", "bucket"], "left_anti"), "entries")
-        extra = 4 * extra or 4
+        entries = written(open_entries.where("not central").select("node", "class", *_TRAITS, "bucket").join(linked, ["node", "bucket"], "left_anti"), "entries")
+        rounds += 1
+        extra = 16 * extra or 16
     return links
 
 
