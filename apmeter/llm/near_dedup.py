@@ -102,11 +102,13 @@ def draw(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.nd
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the smaller weights over the sum of the larger ones; 0 if both are empty."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    both = np.minimum(a[1][i], b[1][j]).sum()
+    """Sum of the smaller weights over the sum of the larger ones, for ascending shingles; 0 if either is empty."""
+    if not (len(a[0]) and len(b[0])):
+        return 0.0
+    at = np.minimum(np.searchsorted(a[0], b[0]), len(a[0]) - 1)
+    both = np.minimum(a[1][at], b[1])[a[0][at] == b[0]].sum()
     either = a[1].sum() + b[1].sum() - both
-    return float(both / either) if either > 0 else 0.0
+    return float(both / either)
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

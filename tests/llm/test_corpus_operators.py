@@ -99,6 +99,27 @@ def test_draws_agree_as_often_as_texts_are_alike():
     assert abs(np.mean(same) - 100 / 120) < 0.04
 
 
+def test_sketches_tell_unlike_texts_from_like_ones():
+    rng = np.random.default_rng(4)
+    apart = {0.8: [], 0.3: []}
+    for similarity, found in apart.items():
+        shared = round(2 * 200 * similarity / (1 + similarity))
+        for _ in range(40):
+            s = rng.integers(0, 1 << 62, 400 - shared).astype(np.uint64)
+            sketches = near_dedup._sketch(near_dedup.draw(np.concatenate([s[:200], s[-200:]]), np.ones(400), np.array([0, 200])))
+            found.append(sum(int(a ^ b).bit_count() for a, b in sketches.view(np.uint64)))
+    assert np.mean(apart[0.8]) < 17 and np.mean(apart[0.3]) > 38
+
+
+def test_weighted_jaccard_equals_its_definition():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        a, b = ({int(k): float(rng.uniform(1, 3)) for k in rng.choice(30, rng.integers(0, 20), replace=False)} for _ in range(2))
+        low, high = (sum(f(a.get(k, 0), b.get(k, 0)) for k in a | b) for f in (min, max))
+        sides = [(np.array(sorted(x), np.uint64), np.array([x[k] for k in sorted(x)])) for x in (a, b)]
+        assert near_dedup.weighted_jaccard(*sides) == pytest.approx(low / high if high else 0.0)
+
+
 def test_token_ids_decode_to_the_same_text(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
