@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apmeter.llm.words import hash_texts, mix, slices, windows
@@ -111,6 +111,20 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(both / either)
 
 
+def rarest(shingles: np.ndarray, weights: np.ndarray, idf: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a text, one of which any text ``similarity`` alike has among its own, and which of them are enough if the other text weighs as much or more.
+
+    Take the rarest shingle that two such texts share.  From it on, the larger
+    text has at least ``similarity`` of its weight, since the shared weight is that
+    share of both texts' union, and the smaller one ``2 s / (1 + s)`` of its own.
+    """
+    order = np.lexsort((shingles, -idf[(shingles % np.uint64(CELLS)).astype(np.int64)]))
+    left = np.cumsum(weights[order][::-1])[::-1]
+    left = left / left[:1] + 1e-9
+    chosen = left >= similarity
+    return shingles[order][chosen].view(np.int64), left[chosen] >= 2 * similarity / (1 + similarity)
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``row, doc_id, class_id`` for every row of ``docs(row, doc_id, text)``; ``row`` must be unique.
 
@@ -118,8 +132,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     that are each at least ``similarity`` alike.  ``class_id`` is the smallest
     ``row`` of the class.  A null text counts as empty.
 
-    Within a band's bucket the texts are compared with one centre, in the next
-    round those unlike it with others, until each is linked or was a centre.
+    Any two texts that share a band's bucket are compared, unless links to others
+    have put them into one class or they cannot be that much alike.
     """
     spark = docs.sparkSession
     docs = docs.select("row", "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
@@ -159,8 +173,6 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 #: What rules out most unlike pairs without their texts.
 _TRAITS = ("weight", "sketch0", "sketch1")
-#: Rounds of comparisons after which the classes found so far are looked up.
-_ROUNDS_BEFORE_CLASSES = 2
 
 
 def _sketch(draws: np.ndarray) -> np.ndarray:
@@ -183,6 +195,8 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
 
     Texts whose total weights or sketches are too far apart for ``similarity``
     need no comparison, nor do texts that earlier links have put into one class.
+    Two rounds with one centre a bucket join most copies at a cost that grows
+    with their number; a last round compares all that is left.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,39 +227,63 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
                 alike.append(weighted_jaccard(a, b) >= similarity)
             yield pa.RecordBatch.from_arrays([batch["node"], batch["centre"], pa.array(alike, pa.bool_())], ["node", "centre", "alike"])
 
+    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor()
+        for batch in batches:
+            found = []
+            for packed in batch["packed"]:
+                shingles, times = _shingles([unpack.decompress(packed.as_py()).decode()])[0]
+                found.append(rarest(shingles, _weights(shingles, times, idf.value), idf.value, similarity))
+            row = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
+            columns = [c for c in batch.schema.names if c != "packed"]
+            heads = [pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)] if found else [pa.array([], pa.int64()), pa.array([], pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(row)) for c in columns), *heads], [*columns, "shingle", "short"])
+
     spark = docs.sparkSession
     unlike = SKETCHED * (1 - similarity)  # draws that differ, each in one bit of its two on average
     bits_apart = int(unlike + 3 * np.sqrt(unlike * (1.5 - unlike / SKETCHED)))
+    near = F.least("weight", "centre_weight") >= (similarity - 1e-9) * F.greatest("weight", "centre_weight")
+    near &= F.col("class") != F.col("centre_class")
+    near &= sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre_{c}"))) for c in _TRAITS[1:]) <= bits_apart
     packed = docs.select("row", "text").mapInArrow(pack, "node long, packed binary")
     texts = written(packed.join(entries.select("node").distinct(), "node", "left_semi"), "candidates")
-    links = spark.createDataFrame([], "src long, dst long")
-    extra = rounds = 0
-    entries = entries.withColumn("class", F.col("node"))
-    while entries.limit(1).count():
-        if rounds == _ROUNDS_BEFORE_CLASSES:
-            classes = written(connected_components(links), "classes")
-            entries = written(entries.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component"), "entries")
-        # Half of the bands take their smallest text as a centre, half the largest, so that more different pairs meet.
-        # Every further round draws sixteen times as many more, so that buckets of unlike texts take few rounds.
-        leads = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"), (F.min("class") < F.max("class")).alias("mixed")).where("mixed")
-        leads = written(leads.select("bucket", "n", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("lead")), "leads")
-        drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(extra)), F.col("n")) < extra
-        open_entries = written(entries.join(leads, "bucket").select("node", "class", *_TRAITS, "bucket", ((F.col("node") == F.col("lead")) | drawn).alias("central")), "entries")
-        centres = open_entries.where("central").select("bucket", F.col("node").alias("centre"), *(F.col(c).alias(f"centre_{c}") for c in ("class", *_TRAITS)))
-        near = F.least("weight", "centre_weight") >= (similarity - 1e-9) * F.greatest("weight", "centre_weight")
-        near &= F.col("class") != F.col("centre_class")
-        near &= sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre_{c}"))) for c in _TRAITS[1:]) <= bits_apart
-        pairs = written(open_entries.join(centres, "bucket").where("node > centre or (node < centre and not central)").where(near).select("node", "bucket", "centre"), "pairs")
-        left = written(pairs.select("node", "centre").distinct().join(texts, "node"), "compared")
+    known = ("node", "class", *_TRAITS)
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        left = written(written(pairs.select("node", "centre").distinct(), "pairs").join(texts, "node"), "compared")
         right = texts.select(F.col("node").alias("centre"), F.col("packed").alias("centre_packed"))
-        checked = written(left.join(right, "centre").select("node", "centre", "packed", "centre_packed").mapInArrow(verify, "node long, centre long, alike boolean"), "checked")
-        alike = checked.where("alike").select("node", "centre")
-        links = links.union(alike.select(F.col("node").alias("src"), F.col("centre").alias("dst")))
-        linked = pairs.join(alike, ["node", "centre"]).select("node", "bucket").distinct()
-        entries = written(open_entries.where("not central").select("node", "class", *_TRAITS, "bucket").join(linked, ["node", "bucket"], "left_anti"), "entries")
-        rounds += 1
-        extra = 16 * extra or 16
-    return links
+        checked = left.join(right, "centre").select("node", "centre", "packed", "centre_packed").mapInArrow(verify, "node long, centre long, alike boolean")
+        return written(checked.where("alike").select(F.col("node").alias("src"), F.col("centre").alias("dst")), "links")
+
+    def unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
+        classes = written(connected_components(links), "classes")
+        entries = written(entries.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component"), "entries")
+        mixed = entries.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("bucket")
+        return written(entries.join(written(mixed, "mixed"), "bucket"), "entries")
+
+    def with_leads(entries: DataFrame, rank: Column) -> DataFrame:
+        leads = written(entries.groupBy("bucket").agg(F.max_by(F.struct(*known), rank).alias("lead")), "leads")
+        leads = leads.select("bucket", F.col("lead.node").alias("centre"), *(F.col(f"lead.{c}").alias(f"centre_{c}") for c in known[1:]))
+        return entries.join(leads, "bucket").where(near)
+
+    # Half of the bands take their smallest text as a centre, half the largest, so that more different pairs meet.
+    entries = entries.withColumn("class", F.col("node"))
+    links = alike(with_leads(entries, F.when(F.col("bucket") % 2 == 0, -F.col("node")).otherwise(F.col("node"))))
+    # The original of many copies is linked to most of the first centres, while the copies may be unlike each other.
+    degrees = written(links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+    entries = written(unsettled(entries, links).join(degrees, "node", "left").fillna(0, ["degree"]), "entries")
+    links = links.union(alike(with_leads(entries, F.struct("degree", "node"))))
+
+    # Whatever still shares a bucket across classes meets by its rarest shingles.  Two texts of different
+    # classes are not both of the largest one, so that its texts need not be centres.
+    rest = unsettled(entries, links).select(*known).distinct()
+    heads = written(rest.join(texts, "node").mapInArrow(head, "node long, class long, weight double, sketch0 long, sketch1 long, shingle long, short boolean"), "heads")
+    sizes = written(heads.groupBy("shingle", "class").count(), "sizes")
+    largest = written(sizes.groupBy("shingle").agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"), "largest")
+    shared = written(heads.join(largest, "shingle"), "shared")
+    centres = shared.where("class != largest").select("shingle", *(F.col(c).alias("centre" if c == "node" else f"centre_{c}") for c in (*known, "short")))
+    once = F.expr("(class = largest or node > centre) and if(weight <= centre_weight, short, centre_short)")
+    return links.union(alike(shared.join(centres, "shingle").where(once & near)))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,38 @@ def test_near_duplicates_share_a_class(docs):
     assert len({group[i] for i in (1, 4, 5, 6, 7, 8, 10, 11, 12, None)}) == 10
 
 
+def test_copies_unlike_each_other_are_joined_by_their_original(spark):
+    original, rng = prose(20, 400).split(), random.Random(21)
+    texts = []
+    for i in range(120):
+        copy = list(original)
+        for at in rng.sample(range(5, 395), 5):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    texts[60] = " ".join(original)
+    others = [prose(100 + i, 300) for i in range(20)]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts + others)], "row long, doc_id long, text string")
+    group = {r.row: r.class_id for r in near_dedup.duplicate_classes(docs).collect()}
+    assert {group[i] for i in range(120)} == {0} and len(set(group.values())) == 21
+
+
+def test_like_texts_share_a_rare_shingle():
+    rng = np.random.default_rng(6)
+    idf = rng.uniform(1, 2, near_dedup.CELLS)
+    met = 0
+    for _ in range(300):
+        s = rng.integers(0, 1 << 62, 60).astype(np.uint64)
+        cut = rng.integers(1, 12, 2)
+        sides = [np.sort(s[cut[0] :]), np.sort(s[: -cut[1]])]
+        sides = [(x, idf[(x % np.uint64(near_dedup.CELLS)).astype(np.int64)]) for x in sides]
+        sides.sort(key=lambda x: x[1].sum())
+        if near_dedup.weighted_jaccard(*sides) >= 0.8:
+            (small, short), (large, _) = (near_dedup.rarest(*x, idf, 0.8) for x in sides)
+            assert set(small[short].tolist()) & set(large.tolist())
+            met += 1
+    assert met > 50
+
+
 def test_draws_agree_as_often_as_texts_are_alike():
     rng = np.random.default_rng(1)
     same = []
