@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders.  Runs of five template words are joined by hash with those of
 the benchmark.  A document that has nearly all runs of a question holds it, if
-each placeholder's value in the question has one counterpart in the document.
+each placeholder's value in the question has one counterpart in the document, or
+in one of the places where the document has the question.
 """
 
 from __future__ import annotations
@@ -91,14 +92,48 @@ class _Questions:
             share = len(np.unique(self.hashes[entry[own]])) / self.runs[i]
             if share < similarity:
                 continue
-            step = np.arange(size)
-            asked = self.values[i][(self.place[entry[own]][:, None] + step).ravel()]
-            given = values[(here[own][:, None] + step).ravel()]
-            pairs = Counter(zip(asked[asked > 0].tolist(), given[asked > 0].tolist()))
-            most: dict[int, int] = {}
-            for (value, _), count in pairs.items():
-                most[value] = max(most.get(value, 0), count)
-            yield self.ids[i], share, sum(most.values()) / sum(pairs.values()) if pairs else 1.0
+            place, start = self.place[entry[own]], here[own]
+            slots = self._slot_share(i, place, start, values, size)
+            if slots < similarity:
+                share, slots = self._best_occurrence(i, entry[own], start, values, size, similarity) or (share, slots)
+            yield self.ids[i], share, slots
+
+    def _slot_share(self, i: int, place: np.ndarray, start: np.ndarray, values: np.ndarray, size: int) -> float:
+        """Share of item ``i``'s placeholder values with one counterpart, for runs at ``place`` in it and ``start`` in the text."""
+        step = np.arange(size)
+        asked = self.values[i][(place[:, None] + step).ravel()]
+        given = values[(start[:, None] + step).ravel()]
+        pairs = Counter(zip(asked[asked > 0].tolist(), given[asked > 0].tolist()))
+        most: dict[int, int] = {}
+        for (value, _), count in pairs.items():
+            most[value] = max(most.get(value, 0), count)
+        return sum(most.values()) / sum(pairs.values()) if pairs else 1.0
+
+    def _best_occurrence(self, i: int, entry: np.ndarray, start: np.ndarray, values: np.ndarray, size: int, similarity: float) -> tuple[float, float] | None:
+        """Both shares of the occurrence with the most consistent values, among those with enough runs.
+
+        Runs belong to one occurrence if the text puts them at most half the
+        item's length off their places, so that neighbouring versions stay apart.
+        """
+        offset = start - self.place[entry]
+        order = np.argsort(offset, kind="stable")
+        entry, start, offset = entry[order], start[order], offset[order]
+        centres, reach = np.unique(offset), len(self.values[i]) // 2
+        low, high = np.searchsorted(offset, centres - reach), np.searchsorted(offset, centres + reach, side="right")
+        best = None
+        for k in np.flatnonzero(high - low >= similarity * self.runs[i]):
+            part = slice(low[k], high[k])
+            place = self.place[entry[part]]
+            nearest = np.lexsort((np.abs(offset[part] - centres[k]), place))  # a run may stand at several places
+            nearest = nearest[np.concatenate([[True], np.diff(place[nearest]) > 0])]
+            share = len(np.unique(self.hashes[entry[part][nearest]])) / self.runs[i]
+            if share >= similarity:
+                slots = self._slot_share(i, place[nearest], start[part][nearest], values, size)
+                if best is None or (slots, share) > best[::-1]:
+                    best = share, slots
+                if best == (1.0, 1.0):
+                    break
+        return best
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, similarity: float = 0.8, block_bytes: int = 1 << 25) -> DataFrame:
@@ -106,10 +141,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, s
 
     A document holds an item if it has at least ``similarity`` of the item's
     runs of ``size`` template words, and at least that share of the item's
-    placeholder values has one counterpart.  Null texts hold nothing; items of
-    fewer than ``size`` words are found nowhere.  A repeated row is reported as
-    often as it occurs.  The benchmark is taken in blocks of about
-    ``block_bytes``, each sent to the executors for one pass over ``docs``.
+    placeholder values has one counterpart, in the whole text or in one
+    occurrence of the item.  Null texts hold nothing; items of fewer than
+    ``size`` words are found nowhere.  A repeated row is reported as often as it
+    occurs.  The benchmark is taken in blocks of about ``block_bytes``, each
+    sent to the executors for one pass over ``docs``.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()

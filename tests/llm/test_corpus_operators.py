@@ -183,6 +183,15 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs, items).collect()] == [(1, 7)]
 
 
+def test_questions_are_found_among_other_versions_of_themselves(spark):
+    asked = "On Monday the farmer Anna sells 14 apples to Boris for 3 dollars and keeps 25 apples for the next market day."
+    versions = [asked.replace("14", f"4{i}").replace("25", f"7{i}").replace(" 3 ", f" {i} ").replace("Anna", f"Anna{i}").replace("Boris", f"Boris{i}") for i in range(4, 8)]
+    sheet = " ".join([*versions[:2], asked, *versions[2:]])
+    docs = spark.createDataFrame([(1, sheet), (2, " ".join(versions)), (3, f"{prose(1, 40)}. {versions[0]} {prose(2, 40)}. {versions[1]}")], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame([(7, asked)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.run_share, r.slot_share) for r in found) == [(i, 1.0, 1.0) for i in (1, 2, 3)]
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.shard_documents(docs, shards=3).collect()
     assert len(placed) == 14
