@@ -84,13 +84,18 @@ class Trees:
         return 1 / (1 + np.exp(-z))
 
 
-def boost(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 60, depth: int = 3, rate: float = 0.2, bins: int = 64, least: int = 10) -> Trees:
+def boost(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 60, depth: int = 3, rate: float = 0.2, bins: int = 64, least: int = 10, good_share: float | None = None) -> Trees:
     """Fits boosted trees to labels 0 and 1 by Newton steps over histograms.
 
     Where ``signs`` is +1 or -1, no split lets the score go against it: leaves
     on the two sides are kept above and below the middle of the two values.
+    Rows are weighted so that label 1 has ``good_share``, by default its share of ``y``.
     """
-    base = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
+    each = np.ones(len(y))
+    if good_share is not None and 0 < y.sum() < len(y):
+        each = np.where(y == 1, good_share / y.mean(), (1 - good_share) / (1 - y.mean()))
+    good = (each * y).sum()
+    base = float(np.log((good + 1) / (each.sum() - good + 1)))
     edges = [np.unique(np.quantile(x[:, k], np.linspace(0, 1, bins + 1)[1:-1])) if len(x) else np.zeros(1) for k in range(x.shape[1])]
     binned = np.stack([np.searchsorted(e, x[:, k]) for k, e in enumerate(edges)], axis=1)
     inner = 2**depth - 1
@@ -98,7 +103,7 @@ def boost(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 60, depth
     z = np.full(len(y), base)
     for t in range(trees):
         p = 1 / (1 + np.exp(-z))
-        slope, bend = y - p, p * (1 - p)
+        slope, bend = each * (y - p), each * p * (1 - p)
         at = np.zeros(len(y), np.int64)
         bounds = {0: (-np.inf, np.inf)}
         for node in range(inner):
@@ -150,13 +155,14 @@ def with_statistics(docs: DataFrame, *carried: str) -> DataFrame:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> Trees:
-    """Fits the trees to about ``per_label`` texts of either label of ``labels(doc_id, quality)`` at most."""
+    """Fits the trees to about ``per_label`` texts of either label of ``labels(doc_id, quality)`` at most, weighted to the labels' shares among all."""
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    share = marks.agg(F.avg("quality")).first()[0]
     sample = bounded_sample(marks, "quality", per_label).dropDuplicates(["doc_id"])
     rows = with_statistics(docs.join(F.broadcast(sample), "doc_id"), "doc_id", "quality").select("doc_id", "quality", "features").collect()
     rows = sorted(tuple(r) for r in rows)
     x = np.array([r[2] for r in rows]).reshape(-1, len(FEATURES))
-    return boost(x, np.array([r[1] for r in rows], float), list(FEATURES.values()))
+    return boost(x, np.array([r[1] for r in rows], float), list(FEATURES.values()), good_share=share)
 
 
 def with_quality(docs: DataFrame, trees: Trees, threshold: float = 0.5) -> DataFrame:

@@ -213,6 +213,14 @@ def test_trees_keep_their_direction():
     assert (np.diff(trees(grid)) >= -1e-12).all() and ((trees(x) > 0.5) == (x[:, 0] > 0.5)).mean() > 0.95
 
 
+def test_quality_does_not_depend_on_the_sample_size(spark):
+    docs = spark.createDataFrame([(i, prose(1, 40)) for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(1000)], "doc_id long, quality int")
+    for per_label in (50, 5000):
+        scores = quality.with_quality(docs, quality.learn_quality(docs, labels, per_label)).agg(F.avg("quality")).first()[0]
+        assert abs(scores - 0.9) < 0.02
+
+
 def test_misspelt_toxic_words_score_high():
     bags = [(i % 2, [*prose(i, 40).split(), *(["blockhead"] * (i % 2))], [1] * (40 + i % 2)) for i in range(400)]
     weights, usual, bias = toxicity.train(bags, 0.5)
