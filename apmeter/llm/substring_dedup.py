@@ -8,7 +8,8 @@ is merged in.  Neighbours in the array with a long enough common prefix repeat.
 The array is distributed by content.  The smallest hash among a string's short
 substrings, its anchor, is the same wherever the string occurs, so texts are
 cut into stretches by anchor, and only stretches with a common anchor have to be
-sorted together.  Anchors that occur once, which most do, need no sort at all.
+sorted together.  Anchors that occur once, which most do, need no sort at all.  Where too
+much text has one anchor for a task, its strings are grouped by digest instead.
 """
 
 from __future__ import annotations
@@ -202,11 +203,12 @@ def _with_common_anchor(stretches: DataFrame) -> DataFrame:
     return written(stretches.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(common, _STRETCHES), "stretches")
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, sorted_bytes: int = 1 << 22) -> DataFrame:
     """``row, first, last``: byte ranges of ``docs(row, doc_id, body)`` covered by strings that also start earlier.
 
     ``last`` is exclusive; ranges may overlap.  Earlier means a smaller
-    ``(doc_id, row, byte)``, null ids first.
+    ``(doc_id, row, byte)``, null ids first.  One suffix array takes an anchor's
+    pieces up to ``sorted_bytes``, since it needs over 50 times their size.
     """
 
     if length < 3 * _GRAM:
@@ -253,7 +255,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.struct("doc_id", "row", "first")
     key = ["anchor", "digest"]
-    leaders = written(pieces.groupBy(*key).agg(F.min(place).alias("leader"), F.max("several").alias("several")), "leaders")
+    leaders = written(pieces.groupBy(*key).agg(F.min(place).alias("leader"), F.max("several").alias("several"), F.max(F.octet_length("piece")).alias("piece_size")), "leaders")
     copies = pieces.select(*key, "doc_id", "row", "first", F.octet_length("piece").alias("size")).join(leaders, key)
     whole = copies.where(~place.eqNullSafe(F.col("leader"))).select("row", F.col("first"), (F.col("first") + F.col("size")).alias("last"))
 
@@ -276,12 +278,26 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         if held:
             yield flush(held)
 
-    mixed = leaders.groupBy("anchor").agg(F.count("*").alias("n"), F.max("several").alias("several")).where("n > 1 or several")
-    chosen = leaders.join(written(mixed.select("anchor"), "mixed"), "anchor").select("leader.row", "leader.first", "anchor")
-    distinct = pieces.join(chosen, ["row", "first", "anchor"]).select("anchor", "doc_id", "row", "first", "piece")
-    sorted_pieces = distinct.repartition(parts, "anchor").sortWithinPartitions("anchor", "doc_id", "row", "first")
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, row, first, piece in zip(*(batch[c].to_pylist() for c in ("doc_id", "row", "first", "piece"))):
+                for start in range(0, len(piece) - length + 1, 50_000):
+                    at = range(start, min(start + 50_000, len(piece) - length + 1))
+                    found = [hashlib.blake2b(piece[i : i + length], digest_size=16).digest() for i in at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc_id] * len(at), pa.int64()), pa.array([row] * len(at), pa.int64()), pa.array([first + i for i in at], pa.int32()), pa.array(found, pa.binary())],
+                        ["doc_id", "row", "first", "digest"],
+                    )
+
+    mixed = leaders.groupBy("anchor").agg(F.count("*").alias("n"), F.max("several").alias("several"), (F.sum("piece_size") > sorted_bytes).alias("busy")).where("n > 1 or several")
+    chosen = leaders.join(written(mixed.select("anchor", "busy"), "mixed"), "anchor").select("leader.row", "leader.first", "anchor", "busy")
+    distinct = written(pieces.join(chosen, ["row", "first", "anchor"]).select("anchor", "doc_id", "row", "first", "piece", "busy"), "distinct")
+    strings = written(distinct.where("busy").select("doc_id", "row", "first", "piece").mapInArrow(digests, "doc_id long, row long, first int, digest binary"), "strings")
+    firsts = written(strings.groupBy("digest").agg(F.min(place).alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
+    again = strings.join(firsts, "digest").where(~place.eqNullSafe(F.col("leader"))).select("row", "first", (F.col("first") + length).alias("last"))
+    sorted_pieces = distinct.where("not busy").drop("busy").repartition(parts, "anchor").sortWithinPartitions("anchor", "doc_id", "row", "first")
     whole = whole.union(later.select("row", F.lit(0).alias("first"), "last"))
-    return whole.union(sorted_pieces.mapInArrow(compare, "row long, first int, last int"))
+    return whole.union(again).union(sorted_pieces.mapInArrow(compare, "row long, first int, last int"))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -295,7 +311,7 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select("row", "doc_id", "body").mapInArrow(pack, "row long, doc_id long, packed binary")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, sorted_bytes: int = 1 << 22) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs(doc_id, text)``.
 
     Each byte of a ``length``-byte string that also starts earlier is removed;
@@ -304,7 +320,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), body.alias("body"))
-    spans = written(repeated_spans(rows, length), "spans").groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = written(repeated_spans(rows, length, sorted_bytes), "spans").groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()

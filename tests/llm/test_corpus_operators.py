@@ -58,7 +58,8 @@ def test_suffix_array_is_sorted():
         assert substring_dedup.suffix_array(s).tolist() == sorted(range(len(s)), key=lambda i: s[i:].tolist())
 
 
-def test_repeated_bytes_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("sorted_bytes", [1 << 22, 300, 0])
+def test_repeated_bytes_equal_brute_force(docs, rows, sorted_bytes):
     seen, want = set(), []
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         body = (text or "").encode()
@@ -69,7 +70,7 @@ def test_repeated_bytes_equal_brute_force(docs, rows):
             seen.add(body[i : i + 100])
         spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want.append((doc_id, len(body), int(gone.sum()), spans, bytes(np.frombuffer(body, np.uint8)[~gone])))
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substring_dedup.remove_repeats(docs).collect()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substring_dedup.remove_repeats(docs, sorted_bytes=sorted_bytes).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
