@@ -117,16 +117,16 @@ class PieceTokenizer:
             return [np.array(ids, np.int64) if self._same(" " + t, ids) else None for t, ids in found]
         words = [re.findall(" +[^ ]*", " " + t) for t in texts]
         new = list(set(chain.from_iterable(words)).difference(self._known))
-        if len(self._known) > 400_000:
+        if len(self._known) > 200_000:
             self._known, self._changed, new = {}, set(), list(set(chain.from_iterable(words)))
         for word, ids in zip(new, self._model.encode([w[1:] for w in new], num_threads=1)):
             if word == " ":  # a space at the end of a text, which is not the one put before it
                 ids = self._model.encode("x ")[len(self._model.encode("x")) :]
             if not self._same(word, ids):
                 self._changed.add(word)
-            self._known[word] = array("q", ids).tobytes()
+            self._known[word] = array("i", ids).tobytes()
         known, changed = self._known.__getitem__, self._changed
-        return [np.frombuffer(b"".join(map(known, w)), np.int64) if changed.isdisjoint(w) else None for w in words]
+        return [np.frombuffer(b"".join(map(known, w)), np.int32) if changed.isdisjoint(w) else None for w in words]
 
     def _same(self, text: str, ids: list[int]) -> bool:
         return b"".join(map(self.tokens.__getitem__, ids)) == text.encode()
@@ -284,13 +284,13 @@ def link_statistics(docs: DataFrame, a, b) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(len(shared.value[2]), np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             n += np.bincount(batch["links"].flatten().to_numpy(), minlength=len(n))
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["pair", "n"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     table = written(rows.mapInArrow(align, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"), "links")
-    sums = table.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    sums = table.select("n_groups", "links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(pairs), np.int64)
     counts[sums["pair"].to_numpy()] = sums["n"].to_numpy()
     highest = np.zeros(len(b.tokens), np.int64)
@@ -298,7 +298,7 @@ def link_statistics(docs: DataFrame, a, b) -> DataFrame:
     ranked = spark.sparkContext.broadcast((counts, counts == highest[pairs & 0xFFFFFFFF]))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             links, n = batch["links"].flatten().to_numpy(), batch["n_groups"].to_numpy()
             ends = np.cumsum(n)
             sums = [np.concatenate([[0], np.cumsum(values[links], dtype=np.int64)]) for values in ranked.value[::-1]]
@@ -307,6 +307,14 @@ def link_statistics(docs: DataFrame, a, b) -> DataFrame:
     return table.mapInArrow(rate, ", ".join(f"{c} {'string' if c == 'groups_sha256' else 'long'}" for c in _STATISTICS))
 
 
+def _parts(batches: Iterator[pa.RecordBatch], links: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cuts record batches so that a part has about so many links, or one longer text's."""
+    for batch in batches:
+        part = np.cumsum(batch["n_groups"].to_numpy()) // links
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(i, j - i) for i, j in zip(edges, edges[1:]) if j > i)
+
+
 _STATISTICS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
 
