@@ -8,11 +8,26 @@ under the session's ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from apmeter.operators import activity, billing, identity, models, proximity, quality, registry, sketches, versions
-from apmeter.plans import directory, ingest, records, report
-from apmeter.plans.storage import scratch_path
+from apmeter.operators import (
+    activity,
+    billing,
+    history,
+    identity,
+    models,
+    outages,
+    places,
+    proximity,
+    quality,
+    registry,
+    sketches,
+    versions,
+)
+from apmeter.plans import closing, directory, ingest, landed_billing, publishing, records, report
+from apmeter.plans.storage import scratch_path, written
 from apmeter.sources import read_access_points, read_landing, read_tariffs, read_traffic, read_user_directory
 
 
@@ -20,8 +35,13 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_traffic(spark, data_dir)
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.latest_versions(read_traffic(spark, data_dir), tie_break=())
+def _merged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The latest version of each record, with the given columns; ties go by these, so that no others are read."""
+    traffic = read_traffic(spark, data_dir).select("record_id", "received_at", "payment", *columns)
+    return versions.latest_versions(traffic, tie_break=columns)
+
+
+_BILLED = ("date", "user_id", "traffic_in", "traffic_out", "price_in", "price_out")
 
 
 # Identity
@@ -79,7 +99,7 @@ def access_point_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_group_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record, device and volume totals per group key (merged records)."""
-    return identity.user_group_traffic(_merged(spark, data_dir))
+    return identity.user_group_traffic(_merged(spark, data_dir, "user_id", "device_id", "traffic_in", "traffic_out"))
 
 
 # Billing
@@ -107,32 +127,32 @@ def payment_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owed, paid and verdict per user and UTC day (merged records)."""
-    return billing.daily_payment_check(_merged(spark, data_dir))
+    return billing.daily_payment_check(_merged(spark, data_dir, *_BILLED))
 
 
 def user_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statement per user: records, volumes, owed, paid, balance."""
-    return billing.user_monthly_billing(_merged(spark, data_dir))
+    return billing.user_monthly_billing(_merged(spark, data_dir, *_BILLED))
 
 
 def payment_reconciliation_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owed versus collected per access point and UTC day."""
-    return billing.payment_reconciliation_by_device(_merged(spark, data_dir))
+    return billing.payment_reconciliation_by_device(_merged(spark, data_dir, "device_id", *_BILLED[:1], *_BILLED[2:]))
 
 
 def user_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's day balance and running balance."""
-    return billing.user_running_balance(_merged(spark, data_dir))
+    return billing.user_running_balance(_merged(spark, data_dir, *_BILLED))
 
 
 def price_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose prices match no tariff in force."""
-    return billing.price_conformance(_merged(spark, data_dir), read_tariffs(spark, data_dir))
+    return billing.price_conformance(_merged(spark, data_dir, "date", "device_id", "price_in", "price_out"), read_tariffs(spark, data_dir))
 
 
 def tariff_repriced_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and day, payments against the charge at tariff prices."""
-    return billing.tariff_repriced_payment_check(_merged(spark, data_dir), read_tariffs(spark, data_dir))
+    return billing.tariff_repriced_payment_check(_merged(spark, data_dir, "date", "user_id", "device_id", "traffic_in", "traffic_out"), read_tariffs(spark, data_dir))
 
 
 # Versions
@@ -140,7 +160,7 @@ def tariff_repriced_payment_check(spark: SparkSession, data_dir: str) -> DataFra
 
 def latest_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each record (no table written)."""
-    return _merged(spark, data_dir)
+    return versions.latest_versions(_traffic(spark, data_dir))
 
 
 # Activity
@@ -148,17 +168,17 @@ def latest_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_home_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most used access point."""
-    return activity.user_home_device(_merged(spark, data_dir))
+    return activity.user_home_device(_merged(spark, data_dir, "user_id", "device_id"))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, users and devices per UTC day."""
-    return activity.daily_active_users(_merged(spark, data_dir))
+    return activity.daily_active_users(_merged(spark, data_dir, "date", "user_id", "device_id"))
 
 
 def top_users_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 users with the largest total volume."""
-    return activity.top_users_by_traffic(_merged(spark, data_dir))
+    return activity.top_users_by_traffic(_merged(spark, data_dir, "user_id", "traffic_in", "traffic_out"))
 
 
 def devices_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,17 +193,17 @@ def co_located_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions per user, split by gaps over 30 minutes."""
-    return activity.user_sessions(_merged(spark, data_dir))
+    return activity.user_sessions(_merged(spark, data_dir, "date", "user_id", "device_id"))
 
 
 def user_travel_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive uses of one user implying more than 300 km/h."""
-    return activity.user_travel_anomalies(_merged(spark, data_dir))
+    return activity.user_travel_anomalies(_merged(spark, data_dir, "date", "user_id", "latitude", "longitude"))
 
 
 def device_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, users, volumes and session time per device and day."""
-    return activity.device_daily_traffic(_merged(spark, data_dir))
+    return activity.device_daily_traffic(_merged(spark, data_dir, "date", "device_id", "user_id", "traffic_in", "traffic_out", "time_spent"))
 
 
 def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +256,12 @@ def registry_position_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retired_device_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered devices reporting after retirement."""
-    return registry.retired_device_traffic(_merged(spark, data_dir), read_access_points(spark, data_dir))
+    return registry.retired_device_traffic(_merged(spark, data_dir, "date", "device_id"), read_access_points(spark, data_dir))
+
+
+def silent_access_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of a week or more in which an access point in service reported nothing."""
+    return outages.silent_access_points(_traffic(spark, data_dir), read_access_points(spark, data_dir))
 
 
 # Sketches
@@ -330,6 +355,11 @@ def moving_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.moving_devices(_traffic(spark, data_dir))
 
 
+def user_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's places: positions connected by steps under 1,500 m."""
+    return places.user_places(_traffic(spark, data_dir))
+
+
 # Jobs that write tables under the session's checkpoint folder
 
 
@@ -374,6 +404,33 @@ def upsert_user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes which canonical name held for each user from when to when; returns the table."""
+    return written(history.user_name_history(_traffic(spark, data_dir)), "user-name-history")
+
+
+def publish_pseudonymous_traffic(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Writes merged records with a keyed hash in place of the user; returns the table."""
+    return publishing.publish_pseudonymous(_traffic(spark, data_dir), scratch_path(spark, "published-traffic"), secret)
+
+
+def monthly_billing_close(
+    spark: SparkSession,
+    data_dir: str,
+    month: dt.date = dt.date(2026, 3, 1),
+    closed_at: dt.datetime = dt.datetime(2026, 4, 3, tzinfo=dt.timezone.utc),
+    path: str | None = None,
+) -> DataFrame:
+    """Freezes a month's statement per user; returns it with what later records change."""
+    return closing.monthly_billing_close(_traffic(spark, data_dir), path or scratch_path(spark, "billing-close"), month, closed_at)
+
+
+def bill_landed_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Takes landed lines into the record table; returns the payment checks they touch."""
+    folder = state_dir or scratch_path(spark, "landed-billing")
+    return landed_billing.bill_landed_files(read_landing(spark, data_dir), _traffic(spark, data_dir), folder)
+
+
 # Models
 
 
@@ -384,12 +441,12 @@ def device_site_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's daily volume per device (weekday medians)."""
-    return models.daily_traffic_forecast(_merged(spark, data_dir))
+    return models.daily_traffic_forecast(_merged(spark, data_dir, "date", "device_id", "traffic_in", "traffic_out"))
 
 
 def underpayment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Underpayment probability of each user-day (logistic regression)."""
-    return models.underpayment_risk_model(_merged(spark, data_dir))
+    return models.underpayment_risk_model(_merged(spark, data_dir, "device_id", *_BILLED))
 
 
 # Reports built on the jobs above
@@ -397,7 +454,7 @@ def underpayment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right, wrong and undecidable payment checks and money per day."""
-    return billing.daily_verdict_summary(_merged(spark, data_dir))
+    return billing.daily_verdict_summary(_merged(spark, data_dir, *_BILLED))
 
 
 def directory_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def latest_versions(df: DataFrame, tie_break: tuple[str, ...] = tuple(TIE_BREAK)
     A record id repeats only a handful of times, so the per-key window never
     holds more than a few rows.  Rows still tied are ordered by ``tie_break``,
     so reruns return the same row; every column in it has to be read, so a
-    report over a few columns passes none.
+    report over a few columns passes those.
     """
     w = Window.partitionBy("record_id").orderBy(
         F.desc("received_at"), F.desc_nulls_last("payment"), *[F.desc_nulls_last(c) for c in tie_break]

@@ -75,8 +75,15 @@ _CHECKS_SQL = {
 _REASON_SQL = "CASE " + " ".join(
     f"WHEN {f} IS NOT NULL AND NOT coalesce({_CHECKS_SQL[f]}, false) THEN '{f}'" for f, _ in SOURCE_FIELD_NAMES
 ) + " END"
+_CLEAN_CTE = f"""c AS (SELECT file_name, line_no, {", ".join(_clean_sql(f) for f, _ in SOURCE_FIELD_NAMES)} FROM traffic_landing)"""
+_TYPES_SQL = {"date": "TIMESTAMPTZ", "longitude": "DOUBLE", "latitude": "DOUBLE", "device_id": "VARCHAR", "user_id": "VARCHAR", "payment": "DECIMAL(28,12)"}
+# Accepted lines with our names and types, as a CTE named ``landed``.
+LANDED_CTE = f"""{_CLEAN_CTE}, landed AS (
+  SELECT file_name, line_no, {", ".join(f"CAST({src} AS {_TYPES_SQL.get(dest, 'DECIMAL(18,6)')}) AS {dest}" for src, dest in SOURCE_FIELD_NAMES)}
+  FROM c WHERE {_REASON_SQL} IS NULL
+)"""
 INGEST_TRAFFIC_LANDING_SQL = f"""
-WITH c AS (SELECT file_name, line_no, {", ".join(_clean_sql(f) for f, _ in SOURCE_FIELD_NAMES)} FROM traffic_landing),
+WITH {_CLEAN_CTE},
 r AS (SELECT file_name, line_no, {_REASON_SQL} AS reason FROM c)
 SELECT file_name, line_no, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r
 """

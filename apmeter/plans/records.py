@@ -66,7 +66,7 @@ def publish_by_day(traffic: DataFrame, path: str) -> DataFrame:
     return _in_days(written, touched).groupBy("day").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def _replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
     """Make ``rows`` the whole content of ``days``; a day without rows gets a marker."""
     filled = rows.select("day").distinct().withColumnRenamed("day", "_day")
     emptied = days.join(filled, days["day"].eqNullSafe(filled["_day"]), "left_anti")
@@ -109,7 +109,7 @@ def upsert_records(spark: SparkSession, new_rows: DataFrame, path: str, days: Da
         return read_records(spark, path)
     days = checkpointed(touched_days(spark, new_rows, path)) if days is None else days
     merged = checkpointed(latest_versions(_in_days(read_records(spark, path), days).unionByName(batch)))
-    _replace_days(merged, days, path)
+    replace_days(merged, days, path)
     return merged
 
 
@@ -157,7 +157,7 @@ class IncrementalPaymentCheck:
         days = noted.where(F.col("run") == run + 1).select("day").distinct()
         merged = upsert_records(self.spark, batch, self.records_path, days)
         verdicts = daily_payment_check(merged).select(*VERDICT_SCHEMA.fieldNames())
-        _replace_days(verdicts, days.where(F.col("day").isNotNull()), self.verdicts_path)
+        replace_days(verdicts, days.where(F.col("day").isNotNull()), self.verdicts_path)
         self.spark.createDataFrame([(run + 1, received_until)], PROGRESS_SCHEMA).write.mode("append").parquet(
             self.progress_path
         )
