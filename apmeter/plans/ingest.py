@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apmeter.operators.quality import landing_verdicts
+from apmeter.plans.storage import written
 from apmeter.plans.tables import by_partition, overwrite_partitions
 from apmeter.schema import SOURCE_FIELD_NAMES
 
@@ -27,7 +28,8 @@ def _landing_day(file_name: str = "file_name") -> F.Column:
 def ingest_landing(landing: DataFrame, output_dir: str) -> DataFrame:
     """Write accepted and rejected lines; return ``file_name, line_no, status, reason``."""
     spark = landing.sparkSession
-    judged = landing_verdicts(landing, keep_raw=True).withColumn("landing_day", _landing_day())
+    # Lines are judged once; both outputs read the verdicts.
+    judged = written(landing_verdicts(landing, keep_raw=True).withColumn("landing_day", _landing_day()), "judged-lines")
     typed_cols = [dest for _, dest in SOURCE_FIELD_NAMES]
     accepted = judged.where(F.col("status") == "accepted").select("file_name", "line_no", *typed_cols, "landing_day")
     rejected = judged.where(F.col("status") == "rejected").select(
