@@ -135,14 +135,16 @@ def _commonness(texts: DataFrame) -> np.ndarray:
     return (np.log2(counts) * 8).astype(np.int64)
 
 
-def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
+def similar_components(docs: DataFrame, percent: int = 80, part_size: int = PART) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
     Two texts are linked if their sets of shingles are at least ``percent`` %
     alike (intersection over union); a text of fewer than five words has one
     shingle.  ``component_id`` is the smallest ``doc_id`` that links lead to.  Null
     texts and texts without words have no shingles and are linked with nothing.
-    Rows with a null ``doc_id`` take part in the smallest id's place of their text.
+    A row with a null ``doc_id`` stands for the smallest id that has its text, and
+    for nothing if there is none.  ``part_size`` is how many texts of one key are
+    compared at a time; it does not change the result.
     """
     spark, threshold = docs.sparkSession, Threshold(percent)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
@@ -172,7 +174,7 @@ def similar_components(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     candidates = texts.join(written(entries.select("node").distinct(), "nodes"), "node", "left_semi").select("node", "text")
     candidates = written(candidates.mapInArrow(describe, "node long, text string, n int, central double, sketch binary"), "candidates")
-    links = _links(entries, candidates, threshold)
+    links = _links(entries, candidates, threshold, part_size)
     classes = written(connected_components(links), "components")
     named = texts.select(F.md5("text").alias("digest"), "node").join(sizes, "node").join(classes, "node", "left")
     named = written(named.select("digest", "n", F.coalesce("component", "node").alias("component")), "named")
@@ -202,12 +204,13 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _links(entries: DataFrame, candidates: DataFrame, threshold: Threshold) -> DataFrame:
+def _links(entries: DataFrame, candidates: DataFrame, threshold: Threshold, part_size: int) -> DataFrame:
     """``src, dst`` between similar texts that share a key of ``entries(key, node)``, enough of them to join all that are linked.
 
     First every text is compared with the one of each key whose shingles are the
     commonest, such as the original of many copies.  Then texts that share a
-    key and are still not joined are compared, whatever their number.
+    key and are still not joined are compared, whatever their number.  Where only
+    two texts share a key, the first comparison was theirs.
     """
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,17 +224,23 @@ def _links(entries: DataFrame, candidates: DataFrame, threshold: Threshold) -> D
                     found.append((min(node, centre), max(node, centre)))
             yield _pairs(list(set(found)))
 
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for a, b, x, y, n, m in zip(*(batch[c].to_pylist() for c in ("src", "dst", "src_sketch", "dst_sketch", "src_n", "dst_n"))):
+                x, y = folded([x, y])
+                if np.bitwise_count(x ^ y).sum() <= threshold.apart(n + m):
+                    found.append((a, b))
+            yield _pairs(found)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, np.ndarray] = {}
         for batch in batches:
             found = []
-            columns = [batch[c] for c in ("src", "dst", "src_sketch", "dst_sketch", "src_text", "dst_text", "sizes")]
+            columns = [batch[c] for c in ("src", "dst", "src_text", "dst_text")]
             for k in range(batch.num_rows):
-                a, b, x, y = (c[k].as_py() for c in columns[:4])
-                x, y = folded([x, y])
-                if np.bitwise_count(x ^ y).sum() > threshold.apart(columns[6][k].as_py()):
-                    continue
-                for node, text in ((a, columns[4]), (b, columns[5])):
+                a, b = (c[k].as_py() for c in columns[:2])
+                for node, text in ((a, columns[2]), (b, columns[3])):
                     if node not in known:
                         if len(known) > 2000:
                             known = {i: known[i] for i in (a, b) if i in known}
@@ -240,13 +249,16 @@ def _links(entries: DataFrame, candidates: DataFrame, threshold: Threshold) -> D
                     found.append((a, b))
             yield _pairs(found)
 
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("src", "dst"):
+            pairs = pairs.join(candidates.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+        return pairs
+
     def similar(pairs: DataFrame) -> DataFrame:
+        # Texts travel only for the few pairs that their sketches leave open.
         pairs = written(pairs.distinct(), "pairs")
-        for side in ("src", "dst"):
-            names = {"node": side, "n": f"{side}_n", "sketch": f"{side}_sketch", "text": f"{side}_text"}
-            pairs = pairs.join(candidates.select(*(F.col(c).alias(name) for c, name in names.items())), side)
-        pairs = pairs.withColumn("sizes", F.col("src_n") + F.col("dst_n")).drop("src_n", "dst_n")
-        return written(pairs.mapInArrow(compare, "src long, dst long"), "links")
+        left = written(with_both(pairs, "n", "sketch").mapInArrow(possible, "src long, dst long"), "possible-pairs")
+        return written(with_both(left, "text").mapInArrow(compare, "src long, dst long"), "links")
 
     traits = candidates.select("node", "n", "central")
     led = entries.join(traits, "node").repartition("key").sortWithinPartitions("key", F.desc("central"), "node")
@@ -254,8 +266,8 @@ def _links(entries: DataFrame, candidates: DataFrame, threshold: Threshold) -> D
 
     classes = written(connected_components(links), "classes")
     entries = written(entries.join(classes, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class")), "entries")
-    mixed = entries.groupBy("key").agg(F.count("*").alias("count"), F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
-    parts = F.ceil(F.col("count") / PART).cast("int")
+    mixed = entries.groupBy("key").agg(F.count("*").alias("count"), F.min("class").alias("first"), F.max("class").alias("last")).where("first < last and count > 2")
+    parts = F.ceil(F.col("count") / part_size).cast("int")
     mixed = written(mixed.select("key", parts.alias("parts")), "mixed")
     # A key with many texts is cut into parts, and every two parts are compared in a task of their own.
     dealt = entries.join(mixed, "key").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
