@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -123,11 +124,12 @@ def test_alignment_equals_both_libraries(spark, tokenizers):
         links.append([(ids[0][a], ids[1][b]) for a, b in zip(*cuts)])
     got = token_alignment.aligned_tokens(docs, *tokenizers).collect()
     assert {r.doc_id: list(r)[1:] for r in got} == want
-    every = [pair for x in links for pair in x]
+    every = Counter(pair for x in links for pair in x)
+    highest = {b: max(n for pair, n in every.items() if pair[1] == b) for _, b in every}
     found = {r.doc_id: r for r in token_alignment.link_statistics(docs, *tokenizers).collect()}
     for i, x in enumerate(links):
-        best = sum(every.count(p) == max(every.count(q) for q in every if q[1] == p[1]) for p in x)
-        assert (found[i].n_links, found[i].n_best, found[i].count_sum) == (len(x), best, sum(map(every.count, x)))
+        best = sum(every[p] == highest[p[1]] for p in x)
+        assert (found[i].n_links, found[i].n_best, found[i].count_sum) == (len(x), best, sum(every[p] for p in x))
     assert token_alignment.link_statistics(docs.limit(0), *tokenizers).collect() == []
 
 
