@@ -14,13 +14,13 @@ def _ids(spark, ids):
     return traffic(spark, [record(user_id=u) for u in ids])
 
 
-def test_spelling_example(spark):
-    ids = ["wifi_john_123"] * 2 + ["wifi_jon_123", "wifi_jhon_123", "wifi_bobbby_12", "wifi_boby_12", "wifi_booby_12"]
+def test_the_commonest_spelling_names_a_user(spark):
+    ids = ["ap-1_zoe_40", "hs-9_zoe_40", "ap-1_Zoe_40", "ap-1_max_041", "ap-1_mac_041", "ap-1_max_41", "ap-1_max"]
     df = _ids(spark, ids)
-    nums = sorted(r.user_num_id for r in identity.with_user_num_id(df).collect())
-    assert nums == sorted(["123"] * 4 + ["12"] * 3)
+    numbers = [r.user_num_id for r in identity.with_user_num_id(df).collect()]
+    assert sorted(numbers, key=str) == ["041", "041", "40", "40", "40", "41", None]
     names = {r.user_num_id: r.user_name for r in identity.canonical_user_names(df).collect()}
-    assert names == {"123": "john", "12": "bobbby"}
+    assert names == {"40": "zoe", "041": "mac", "41": "max"}
 
 
 def test_empty_inputs(spark):

@@ -28,19 +28,11 @@ def _groups(spark, pts, **kw):
     return {r.device_id: r.local_group for r in proximity.device_groups(_pts(spark, pts), **kw).collect()}
 
 
-def test_six_device_example(spark):
-    pts = [
-        ("1_close_to_2_3", 52.500, 65.600), ("2_close_to_1_3", 52.501, 65.601), ("3_close_to_1_2", 52.502, 65.602),
-        ("4_close_to_5", 52.650, 65.050), ("5_close_to_4", 52.651, 65.051), ("6_close_to_nothing", 51.000, 65.000),
-    ]
-    g = _groups(spark, pts)
-    assert g == {
-        "1_close_to_2_3": ["2_close_to_1_3", "3_close_to_1_2"],
-        "2_close_to_1_3": ["1_close_to_2_3", "3_close_to_1_2"],
-        "3_close_to_1_2": ["1_close_to_2_3", "2_close_to_1_3"],
-        "4_close_to_5": ["5_close_to_4"],
-        "5_close_to_4": ["4_close_to_5"],
-        "6_close_to_nothing": [],
+def test_neighbours_of_neighbours_are_not_listed(spark):
+    # About 1,112 m from one to the next along a meridian, so only adjacent ones are within reach.
+    street = [(name, 0.01 * k, 7.0) for k, name in enumerate(["north", "east", "south", "west"])]
+    assert _groups(spark, [*street, ("far", -40.0, 7.0)]) == {
+        "north": ["east"], "east": ["north", "south"], "south": ["east", "west"], "west": ["south"], "far": [],
     }
 
 
