@@ -31,6 +31,10 @@ BANDS, DRAWS = 14, 5
 #: the 128 bits on average, with a deviation of 4.  Three deviations more rule a pair out, which loses
 #: one in a thousand pairs at that similarity, fewer than the bands do, and hardly any above it.
 SKETCHED = 64
+#: Weights of single shingles lie between 1 and 2; parity sketches keep so many ranges of them apart.
+LEVELS = 4
+#: Texts of one bucket compared at a time; larger buckets are cut into such parts.
+PART = 4096
 
 _rng = np.random.default_rng(20)
 _GAMMA = _rng.gamma(2, 1, 1 << 16).astype(np.float32)
@@ -111,21 +115,62 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(both / either)
 
 
-def rarest(shingles: np.ndarray, weights: np.ndarray, idf: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of a text, one of which any text ``similarity`` alike has among its own, and which of them are enough if the other text weighs as much or more.
+def parity_sketch(shingles: np.ndarray, times: np.ndarray, idf: np.ndarray) -> bytes:
+    """Rows of bits, one for each range of weights, in which every occurrence of a shingle flips one bit.
 
-    Take the rarest shingle that two such texts share.  From it on, the larger
-    text has at least ``similarity`` of its weight, since the shared weight is that
-    share of both texts' union, and the smaller one ``2 s / (1 + s)`` of its own.
+    Where two texts' sketches differ, at least one occurrence is in one of the
+    texts alone, so the bits that differ bound the weight they do not share.
     """
-    order = np.lexsort((shingles, -idf[(shingles % np.uint64(CELLS)).astype(np.int64)]))
-    left = np.cumsum(weights[order][::-1])[::-1]
-    left = left / left[:1] + 1e-9
-    chosen = left >= similarity
-    return shingles[order][chosen].view(np.int64), left[chosen] >= 2 * similarity / (1 + similarity)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    places = mix(np.repeat(shingles, times) + nth.astype(np.uint64)) >> np.uint64(8)
+    cells = np.repeat((shingles % np.uint64(CELLS)).astype(np.int64), times)
+    level = np.minimum(((idf[cells] - 1) * LEVELS).astype(np.int64), LEVELS - 1)
+    bits = 1 << max(6, int(2 * max(len(places), 1) - 1).bit_length())
+    at = level * bits + (places & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=LEVELS * bits).astype(np.uint8) & 1).tobytes()
 
 
-def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def _folded(sketches: list[bytes], words: int) -> np.ndarray:
+    """Sketches as arrays of ``LEVELS`` rows of 64-bit words, longer rows folded to ``words``."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(LEVELS, -1, words), axis=1) for s in sketches])
+
+
+def possible_pairs(nodes: np.ndarray, classes: np.ndarray, weights: np.ndarray, sketches: list[bytes], sides: np.ndarray, similarity: float, one_each: bool) -> list[tuple[int, int]]:
+    """Pairs of different classes that may be ``similarity`` alike, which no pair left out is.
+
+    If ``sides`` has two values, only pairs across them count.  With ``one_each``,
+    any two classes give just the pair that looks most alike.
+    """
+    order = np.argsort([len(s) for s in sketches], kind="stable")
+    nodes, classes, weights, sides = nodes[order], classes[order], weights[order], sides[order]
+    sketches = [sketches[i] for i in order]
+    two_sided, least = sides.min() != sides.max(), 1 + np.arange(LEVELS) / LEVELS
+    apart = (1 - similarity) / (1 + similarity) + 1e-9  # of the sum of both weights
+    found: dict[tuple[int, int], tuple[float, int, int]] = {}
+    words, first, bits = 0, 0, np.empty(0)
+    for i in range(len(nodes) - 1):
+        if len(sketches[i]) // 8 // LEVELS != words:
+            words, first = len(sketches[i]) // 8 // LEVELS, i
+            bits = _folded(sketches[i:], words)
+        j = np.arange(i + 1, len(nodes))
+        open_ = (classes[j] != classes[i]) & (np.minimum(weights[j], weights[i]) >= (similarity - 1e-9) * np.maximum(weights[j], weights[i]))
+        if two_sided:
+            open_ &= sides[j] != sides[i]
+        j = j[open_]
+        if not len(j):
+            continue
+        unshared = np.bitwise_count(bits[j - first] ^ bits[i - first]).sum(axis=2) @ least
+        share = unshared / (weights[j] + weights[i])
+        near = share <= apart
+        for k, s in zip(j[near].tolist(), share[near].tolist()):
+            pair = (min(int(nodes[i]), int(nodes[k])), max(int(nodes[i]), int(nodes[k])))
+            key = (min(int(classes[i]), int(classes[k])), max(int(classes[i]), int(classes[k]))) if one_each else pair
+            if key not in found or (s, *pair) < found[key]:
+                found[key] = (s, *pair)
+    return [pair[1:] for pair in found.values()]
+
+
+def duplicate_classes(docs: DataFrame, similarity: float = 0.8, part_size: int = PART) -> DataFrame:
     """``row, doc_id, class_id`` for every row of ``docs(row, doc_id, text)``; ``row`` must be unique.
 
     Rows of equal text share a class, as do rows linked by a chain of texts
@@ -165,7 +210,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     entries = nodes.select("node", *_TRAITS, F.explode("bands").alias("bucket"))
     busy = written(entries.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     open_entries = written(entries.join(busy, "bucket"), "entries")
-    links = written(_compare(docs, open_entries, idf, similarity), "links")
+    links = written(_compare(docs, open_entries, idf, similarity, part_size), "links")
     classes = written(connected_components(links), "classes")
     named = nodes.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return signed.select("row", "doc_id", "digest").join(written(named, "named"), "digest").select("row", "doc_id", "class_id")
@@ -190,13 +235,13 @@ def _band_key(draws: np.ndarray, band: int) -> np.ndarray:
     return key
 
 
-def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> DataFrame:
+def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float, part_size: int) -> DataFrame:
     """Links ``src, dst`` between texts of ``entries(node, bucket)`` that are similar enough.
 
     Texts whose total weights or sketches are too far apart for ``similarity``
     need no comparison, nor do texts that earlier links have put into one class.
     Two rounds with one centre a bucket join most copies at a cost that grows
-    with their number; a last round compares all that is left.
+    with their number; after them all pairs that are left are compared.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,19 +272,14 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
                 alike.append(weighted_jaccard(a, b) >= similarity)
             yield pa.RecordBatch.from_arrays([batch["node"], batch["centre"], pa.array(alike, pa.bool_())], ["node", "centre", "alike"])
 
-    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            found = []
-            for packed in batch["packed"]:
-                shingles, times = _shingles([unpack.decompress(packed.as_py()).decode()])[0]
-                found.append(rarest(shingles, _weights(shingles, times, idf.value), idf.value, similarity))
-            row = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
-            columns = [c for c in batch.schema.names if c != "packed"]
-            heads = [pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)] if found else [pa.array([], pa.int64()), pa.array([], pa.bool_())]
-            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(row)) for c in columns), *heads], [*columns, "shingle", "short"])
+            found = [_shingles([unpack.decompress(t.as_py()).decode()])[0] for t in batch["packed"]]
+            weight = [float(_weights(*f, idf.value).sum()) for f in found]
+            parity = [parity_sketch(*f, idf.value) for f in found]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(weight, pa.float64()), pa.array(parity, pa.binary())], ["node", "weight", "parity"])
 
-    spark = docs.sparkSession
     unlike = SKETCHED * (1 - similarity)  # draws that differ, each in one bit of its two on average
     bits_apart = int(unlike + 3 * np.sqrt(unlike * (1.5 - unlike / SKETCHED)))
     near = F.least("weight", "centre_weight") >= (similarity - 1e-9) * F.greatest("weight", "centre_weight")
@@ -274,16 +314,58 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float) -> Dat
     entries = written(unsettled(entries, links).join(degrees, "node", "left").fillna(0, ["degree"]), "entries")
     links = links.union(alike(with_leads(entries, F.struct("degree", "node"))))
 
-    # Whatever still shares a bucket across classes meets by its rarest shingles.  Two texts of different
-    # classes are not both of the largest one, so that its texts need not be centres.
-    rest = unsettled(entries, links).select(*known).distinct()
-    heads = written(rest.join(texts, "node").mapInArrow(head, "node long, class long, weight double, sketch0 long, sketch1 long, shingle long, short boolean"), "heads")
-    sizes = written(heads.groupBy("shingle", "class").count(), "sizes")
-    largest = written(sizes.groupBy("shingle").agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"), "largest")
-    shared = written(heads.join(largest, "shingle"), "shared")
-    centres = shared.where("class != largest").select("shingle", *(F.col(c).alias("centre" if c == "node" else f"centre_{c}") for c in (*known, "short")))
-    once = F.expr("(class = largest or node > centre) and if(weight <= centre_weight, short, centre_short)")
-    return links.union(alike(shared.join(centres, "shingle").where(once & near)))
+    # Texts that still share a bucket across classes are all compared: first the likeliest pair of any two
+    # classes, which joins most of them, then every pair left.
+    left = written(unsettled(entries, links).select("bucket", "node", *_TRAITS, "class"), "left")
+    described = written(texts.join(written(left.select("node").distinct(), "nodes"), "node", "left_semi").mapInArrow(describe, "node long, weight double, parity binary"), "described")
+    for one_each in (True, False):
+        entries = left if one_each else unsettled(left, links)
+        links = links.union(alike(_open_pairs(entries.select("bucket", "node", "class"), described, similarity, one_each, part_size)))
+    return links
+
+
+def _open_pairs(entries: DataFrame, texts: DataFrame, similarity: float, one_each: bool, part_size: int) -> DataFrame:
+    """``node, centre`` of texts that share a bucket, are of different classes and may be similar enough.
+
+    A large bucket is cut into parts, and every two parts meet in a task of
+    their own.  The parts of its largest class do not meet each other.
+    """
+    sizes = written(entries.groupBy("bucket", "class").count(), "sizes")
+    cut = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.max("count").alias("in_largest"), F.sum("count").alias("n"))
+    whole = F.col("n") <= part_size
+    others = F.when(whole, 1).otherwise(F.ceil((F.col("n") - F.col("in_largest")) / part_size)).cast("int")
+    own = F.when(whole, 0).otherwise(F.ceil(F.col("in_largest") / part_size)).cast("int")
+    cut = written(cut.select("bucket", "largest", others.alias("others"), own.alias("own")), "cuts")
+    dealt = entries.join(cut, "bucket")
+    apart = (F.col("class") == F.col("largest")) & (F.col("own") > 0)
+    draw = F.xxhash64("node")
+    part = F.when(apart, F.col("others") + F.pmod(draw, F.greatest("own", F.lit(1)))).otherwise(F.pmod(draw, F.col("others"))).cast("int")
+    partners = F.sequence(F.lit(0), F.when(apart, F.col("others")).otherwise(F.col("others") + F.col("own")) - 1)
+    dealt = dealt.withColumn("part", part).withColumn("other", F.explode(partners))
+    dealt = written(dealt.select("bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "node", "class"), "dealt")
+    order = ("bucket", "one", "two")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, rows = None, []
+
+        def pairs() -> pa.RecordBatch:
+            found = []
+            if len(rows) > 1:
+                part, node, name, weight, parity = zip(*rows)
+                found = possible_pairs(np.array(node), np.array(name), np.array(weight), list(parity), np.array(part), similarity, one_each)
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["node", "centre"])
+
+        for batch in batches:
+            for row in zip(*(batch[c].to_pylist() for c in (*order, "part", "node", "class", "weight", "parity"))):
+                if row[:3] != group:
+                    if len(rows) > 1:
+                        yield pairs()
+                    group, rows = row[:3], []
+                rows.append(row[3:])
+        yield pairs()
+
+    met = dealt.join(texts.select("node", "weight", "parity"), "node").select(*order, "part", "node", "class", "weight", "parity")
+    return met.repartition(*order).sortWithinPartitions(*order).mapInArrow(meet, "node long, centre long")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,21 +104,43 @@ def test_copies_unlike_each_other_are_joined_by_their_original(spark):
     assert {group[i] for i in range(120)} == {0} and len(set(group.values())) == 21
 
 
-def test_like_texts_share_a_rare_shingle():
-    rng = np.random.default_rng(6)
-    idf = rng.uniform(1, 2, near_dedup.CELLS)
-    met = 0
-    for _ in range(300):
-        s = rng.integers(0, 1 << 62, 60).astype(np.uint64)
-        cut = rng.integers(1, 12, 2)
-        sides = [np.sort(s[cut[0] :]), np.sort(s[: -cut[1]])]
-        sides = [(x, idf[(x % np.uint64(near_dedup.CELLS)).astype(np.int64)]) for x in sides]
-        sides.sort(key=lambda x: x[1].sum())
-        if near_dedup.weighted_jaccard(*sides) >= 0.8:
-            (small, short), (large, _) = (near_dedup.rarest(*x, idf, 0.8) for x in sides)
-            assert set(small[short].tolist()) & set(large.tolist())
-            met += 1
-    assert met > 50
+def weighted_sets(texts: list[str], idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(s, near_dedup._weights(s, n, idf)) for s, n in near_dedup._shingles(texts)]
+
+
+def edited(words: list[str], edits: int, rng: random.Random) -> str:
+    copy = list(words)
+    for at in rng.sample(range(len(copy)), edits):
+        copy[at] = f"edit{rng.random()}"
+    return " ".join(copy)
+
+
+@pytest.mark.parametrize("across", [False, True])
+def test_parity_sketches_never_rule_out_like_texts(across):
+    rng = random.Random(6)
+    idf = np.random.default_rng(6).uniform(1, 2, near_dedup.CELLS)
+    texts = [edited((prose(i % 3, 150 * (1 + i % 3)) + " la" * 30).split(), rng.randint(0, 9), rng) for i in range(60)] + ["one", "one two"]
+    sets, n = weighted_sets(texts, idf), np.arange(len(texts))
+    sketches = [near_dedup.parity_sketch(*f, idf) for f in near_dedup._shingles(texts)]
+    sides = n % 2 if across else n * 0
+    open_pairs = near_dedup.possible_pairs(n, n, np.array([w.sum() for _, w in sets]), sketches, sides, 0.8, False)
+    alike = {(i, j) for i in n for j in n[i + 1 :] if near_dedup.weighted_jaccard(sets[i], sets[j]) >= 0.8 and (not across or sides[i] != sides[j])}
+    assert len(alike) > 50 and alike <= set(open_pairs) and len(open_pairs) < 2 * len(alike)
+
+
+@pytest.mark.parametrize("part_size", [4096, 7])
+def test_near_duplicates_equal_brute_force(spark, part_size):
+    rng = random.Random(8)
+    texts = [edited(prose(i % 12, 200).split(), rng.randint(0, 6), rng) for i in range(150)]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    sets = weighted_sets(texts, near_dedup.inverse_frequencies(docs))
+    alike = [(i, j) for i in range(150) for j in range(i + 1, 150) if near_dedup.weighted_jaccard(sets[i], sets[j]) >= 0.8]
+    want = list(range(150))
+    for i, j in alike * 8:
+        want[i] = want[j] = min(want[i], want[j])
+    got = {r.row: r.class_id for r in near_dedup.duplicate_classes(docs, part_size=part_size).collect()}
+    assert all(want[got[i]] == want[i] for i in range(150))  # no class joins texts that no links join
+    assert len(alike) > 100 and sum(got[i] == got[j] for i, j in alike) >= 0.9 * len(alike)
 
 
 def test_draws_agree_as_often_as_texts_are_alike():
