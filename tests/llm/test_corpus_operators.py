@@ -222,6 +222,19 @@ def test_shards_are_even_and_slots_gapless(docs):
         assert sorted(r.slot for r in placed if r.shard == shard) == list(range(sum(r.shard == shard for r in placed)))
 
 
+def test_shards_keep_equal_texts_together_and_cut_only_groups_above_a_shard(spark):
+    texts = [prose(i // 3, 40) for i in range(600)] + ["many copies " * 25] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = sharding.shard_documents(docs, shards=8).collect()
+    sizes, shards_of = [0] * 8, {}
+    for r in placed:
+        assert r.size == len(texts[r.doc_id]) + 8
+        sizes[r.shard] += r.size
+        shards_of.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(placed) == 900 and max(sizes) - min(sizes) <= 0.1 * sum(sizes) / 8
+    assert [t for t, found in shards_of.items() if len(found) > 1] == [texts[-1]]
+
+
 def test_statistics_of_a_text():
     counts, _ = quality.statistics("a b c d e x a b c d e\n#1 é\n#1 é\n\n".encode())
     assert counts == [15, 17, 2, 1, 10]
