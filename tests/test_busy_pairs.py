@@ -32,3 +32,12 @@ def test_tiny_shortfalls_stay_exact(spark, sf0001):
         "payment": F.lit("1.000001999994").cast("decimal(28,12)"),
     })
     assert f"{billing.daily_verdict_summary(one).first().underpaid_total:.12f}" == "0.000000000007"
+
+
+def test_a_busy_pair_is_cut_before_its_copies_are_made(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_COPIES_AT_ONCE", 10)
+    most = []
+    copied = proximity._copied
+    monkeypatch.setattr(proximity, "_copied", lambda df, c: most.append(df.agg(F.max(c)).first()[0]) or copied(df, c))
+    assert proximity._repeated(spark.createDataFrame([("a", 95)], "k string, w long"), F.col("w")).count() == 95
+    assert most == [10]
