@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from apmeter.operators import billing, proximity
 from apmeter.operators.versions import latest_versions
 from apmeter.sources import read_traffic
+from tests.rows import day, record, traffic
 
 
 def test_rows_repeat_in_bounded_chunks(spark, monkeypatch):
@@ -34,6 +35,17 @@ def test_tiny_shortfalls_stay_exact(spark, sf0001):
     assert f"{billing.daily_verdict_summary(one).first().underpaid_total:.12f}" == "0.000000000007"
 
 
+def test_distances_of_a_day_are_whole_and_no_pair_is_stored(spark, monkeypatch):
+    spots = {"a": (0.0, 60), "b": (1.0, 40), "c": (2.0, 1)}
+    rows = [record(device_id=k, latitude=lat, longitude=0, date=day(2026, 3, 2)) for k, (lat, n) in spots.items() for _ in range(n)]
+    stored = []
+    monkeypatch.setattr(proximity, "checkpointed", lambda df: stored.append(df) or df)
+    found = proximity.device_pair_distances(traffic(spark, rows), blocks=3)
+    counts = {(r.device_id, r.other_device_id): r["count"] for r in found.groupBy("device_id", "other_device_id").count().collect()}
+    assert counts == {(a, b): spots[a][1] * spots[b][1] for a in spots for b in spots if a != b}
+    assert not stored
+
+
 def test_a_busy_pair_is_cut_before_its_copies_are_made(spark, monkeypatch):
     monkeypatch.setattr(proximity, "_COPIES_AT_ONCE", 10)
     most = []
