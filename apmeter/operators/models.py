@@ -17,6 +17,7 @@ from apmeter.functions.geo import haversine_m, unit_xyz, valid_coordinates
 from apmeter.functions.money import record_charge
 from apmeter.functions.timeparts import utc_day
 from apmeter.operators.identity import resolved_users
+from apmeter.plans.storage import written
 
 
 def _to_lat_lon(x, y, z):
@@ -161,7 +162,8 @@ def underpayment_risk_model(df: DataFrame, train_until=None, seed: int = 7) -> D
     ``train_until`` (default: all but the last 14 days) and applied to every
     user-day.  Returns ``user_num_id, day, risk_score, underpaid``.
     """
-    feats = user_day_features(df)
+    # Every step of the fit reads the features again, so they are stored once.
+    feats = written(user_day_features(df), "user-days")
     if train_until is None:
         cut = feats.agg(F.date_sub(F.max("day"), 14).alias("c")).first()["c"]
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from apmeter.functions.geo import haversine_m
 from apmeter.operators import models, versions
+from apmeter.plans.storage import written
 from apmeter.sources import read_traffic
 from tests.rows import day, record, traffic
 
@@ -76,3 +77,13 @@ def test_risk_scores_rank_held_out_underpayment(spark, sf001):
     held = [(r.risk_score, r.underpaid) for r in scored.where((F.col("day") > F.lit(cut)) & F.col("underpaid").isNotNull()).collect()]
     assert all(0.0 <= s <= 1.0 for s, _ in held)
     assert _auc(held) > 0.6
+
+
+def test_risk_model_computes_its_features_once(spark, monkeypatch):
+    rows = [record(user_id=f"p_a_{u}", date=day(2026, 4, d), payment=(u + d) % 2, traffic_in=1, price_in=1, traffic_out=0, price_out=0)
+            for u in range(6) for d in range(1, 4)]
+    stored = []
+    monkeypatch.setattr(models, "written", lambda df, name: stored.append(name) or written(df, name))
+    scored = models.underpayment_risk_model(traffic(spark, rows), train_until=dt.date(2026, 4, 3))
+    assert scored.count() == 18 and stored == ["user-days"]
+    assert "user-days" in scored.inputFiles()[0]
