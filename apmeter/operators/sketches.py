@@ -2,11 +2,13 @@
 
 Distinct counts use HyperLogLog++ and quantiles use Spark's
 Greenwald-Khanna summaries; both merge partial sketches map-side, so each
-group costs a fixed-size buffer however many rows it has.
+group costs a buffer of bounded size however many rows it has.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,15 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_users_per_device(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct user numbers per device."""
+    """Estimated distinct user numbers per device.
+
+    Most devices have few users, so their sketches start small and grow with the
+    users seen, where a fixed buffer for each device would fill the memory.
+    """
     users = resolved_users(df.select("user_id", "device_id"), name_col=None).where(F.col("device_id").isNotNull())
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return users.groupBy("device_id").agg(
-        F.approx_count_distinct("user_num_id", rsd).cast("double").alias("n_users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_num_id", size)).cast("double").alias("n_users_est")
     )
 
 

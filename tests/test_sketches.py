@@ -5,7 +5,9 @@ from __future__ import annotations
 import duckdb
 
 from apmeter import jobs
+from apmeter.operators.sketches import approx_distinct_users_per_device
 from tests.compare import duckdb_rows
+from tests.rows import record, traffic
 
 _NUM = "CASE WHEN len(string_split(rtrim(user_id, '_'), '_')) >= 3 THEN string_split(rtrim(user_id, '_'), '_')[3] END"
 
@@ -64,3 +66,11 @@ def test_heavy_hitters_within_bounds(spark, sf001):
 
 def test_duckdb_available():
     assert duckdb.__version__
+
+
+def test_a_device_with_few_users_costs_a_small_sketch(spark):
+    rows = [record(user_id=f"p_u_{i % n}", device_id=f"d{n}") for n in (1, 3, 40) for i in range(80)]
+    found = approx_distinct_users_per_device(traffic(spark, rows))
+    assert {r.device_id: r.n_users_est for r in found.collect()} == {"d1": 1.0, "d3": 3.0, "d40": 40.0}
+    # Sketches that grow with their users; the other kind reserves its full size for every device.
+    assert "hll_sketch_agg" in found._jdf.queryExecution().executedPlan().toString()
