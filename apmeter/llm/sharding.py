@@ -16,7 +16,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apmeter.llm.order import with_place
 from apmeter.plans.storage import written
 
 _KEY_BITS = 126
@@ -99,30 +98,30 @@ def _in_ranges(rows: DataFrame, bits: int, ranges: list[int]) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, tolerance: float = 0.01) -> DataFrame:
-    """Puts every row of ``docs(doc_id, text)`` into a shard, with a gapless ``slot`` within it.
+    """Moves every row of ``docs(doc_id, text)`` to its shard, with a gapless ``slot`` within it.
 
-    ``size`` is the text's bytes in UTF-8 plus 8.  Shards are near equal in
+    The splitters alone decide where a document goes: each shard is one partition
+    of the exchange, sorted and written whole with its texts.  ``size`` is the text's bytes in UTF-8 plus 8.  Shards are near equal in
     bytes; equal texts stay together unless they alone outgrow a shard.  Null texts count as empty.  An empty table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     positive = (1 << 63) - 1
     rows = docs.select(
         "doc_id",
+        "text",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).bitwiseAND(F.lit(positive)).alias("high"),
         F.xxhash64("doc_id").bitwiseAND(F.lit(positive)).alias("low"),
     )
-    rows = written(rows, "shard-keys")
+    keys = written(rows.select("size", "high", "low"), "shard-keys")
     shard = F.lit(0)
-    share = (rows.agg(F.sum("size")).first()[0] or 0) / shards
-    for high, low in at_group_edges(rows, find_splitters(rows, shards, tolerance), share):
+    share = (keys.agg(F.sum("size")).first()[0] or 0) / shards
+    for high, low in at_group_edges(keys, find_splitters(keys, shards, tolerance), share):
         shard += F.when((F.col("high") > high) | ((F.col("high") == high) & (F.col("low") >= low)), 1).otherwise(0)
-    placed = with_place(rows.withColumn("shard", shard), "high", "low")
-    first = placed.groupBy("shard").agg(F.min("place").alias("first"))
-    return placed.join(F.broadcast(first), "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot")
-    )
+    moved = rows.withColumn("shard", shard).repartitionById(shards, "shard").sortWithinPartitions("high", "low", "doc_id")
+    slot = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return written(moved.select("doc_id", "text", "size", "text_crc32", "shard", slot.alias("slot")), "shards")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,6 +222,14 @@ def test_shards_are_even_and_slots_gapless(docs):
         assert sorted(r.slot for r in placed if r.shard == shard) == list(range(sum(r.shard == shard for r in placed)))
 
 
+def test_documents_move_to_their_shard_with_their_texts(spark):
+    texts = {i: None if i == 7 else f"text {i} " * (i % 9) for i in range(200)}
+    placed = sharding.shard_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), shards=5)
+    rows = placed.withColumn("file", F.input_file_name()).collect()
+    assert {r.doc_id: r.text for r in rows} == texts
+    assert len({(r.shard, r.file) for r in rows}) == len({r.file for r in rows}) == 5
+
+
 def test_shards_keep_equal_texts_together_and_cut_only_groups_above_a_shard(spark):
     texts = [prose(i // 3, 40) for i in range(600)] + ["many copies " * 25] * 300
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
