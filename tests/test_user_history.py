@@ -11,6 +11,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from apmeter.operators import places
 from apmeter.operators.history import user_name_history
 from apmeter.operators.identity import canonical_user_names
 from apmeter.operators.places import user_places
@@ -77,6 +78,15 @@ def test_places_equal_brute_force(spark):
     assert {r.n_devices for r in got} == {1}
 
 
+def test_neighbouring_cells_are_found_with_few_copies(spark):
+    rng = random.Random(4)
+    cells = sorted({(str(rng.randrange(2)), *(rng.randrange(-20, 20) for _ in "xy"), rng.randrange(-3, 3)) for _ in range(600)})
+    table = spark.createDataFrame([(c,) for c in cells], "cell struct<user_num_id:string,x:bigint,y:bigint,z:bigint>")
+    got = sorted((tuple(r.cell), tuple(r.other)) for r in places._neighbour_cells(table).collect())
+    assert got == [(a, b) for a in cells for b in cells if a < b and a[0] == b[0] and all(abs(i - j) <= 2 for i, j in zip(a[1:], b[1:]))]
+    assert places._in_blocks(table).count() < 3 * len(cells)
+
+
 def test_a_closed_month_stays_as_it_was(spark, scratch):
     money = dict(traffic_in=2, price_in=3, traffic_out=0, price_out=1)
     early = record(record_id=1, user_id="p_a_7", date=day(2026, 3, 5), payment=5, received_at=day(2026, 3, 6), **money)
