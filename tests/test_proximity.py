@@ -177,3 +177,14 @@ def test_group_changes_between_days(spark):
     got = {(r.device_id, str(r.day)): (r.added, r.removed)
            for r in proximity.device_group_changes(traffic(spark, rows)).collect()}
     assert got == {("A", "2026-03-02"): (["C"], ["B"])}
+
+
+def test_density_clusters_store_no_pairs(spark, monkeypatch):
+    pts = [(f"d{i:02}", 0.0, i * 1e-5) for i in range(40)] + [("far", 0.0, 0.0134), ("alone", 9.0, 9.0), ("nowhere", 1.0, float("inf"))]
+    stored = []
+    for name in ("written", "checkpointed"):
+        keep = getattr(proximity, name)
+        monkeypatch.setattr(proximity, name, lambda df, *a, keep=keep: stored.append((kept := keep(df, *a)).count()) or kept)
+    got = {r.device_id: (r.cluster_id, r.is_core) for r in proximity.device_density_clusters(_pts(spark, pts)).collect()}
+    assert got == {f"d{i:02}": ("d00", True) for i in range(40)} | {"far": ("d00", True), "alone": (None, False), "nowhere": (None, False)}
+    assert max(stored) == len(pts)
