@@ -179,6 +179,22 @@ def test_group_changes_between_days(spark):
     assert got == {("A", "2026-03-02"): (["C"], ["B"])}
 
 
+def test_positions_are_compared_once_for_all_days(spark, monkeypatch):
+    rows = [record(device_id=d, latitude=0, longitude=0, date=day(2026, 3, k)) for d, days in (("A", range(1, 7)), ("B", range(4, 9))) for k in days]
+    compared = []
+    pairs_within = proximity.pairs_within
+    monkeypatch.setattr(proximity, "pairs_within", lambda left, *a, **kw: compared.append(left.count()) or pairs_within(left, *a, **kw))
+    got = {(r.day.day, r.device_id): r.local_group for r in proximity.device_groups_per_day(traffic(spark, rows)).collect()}
+    assert got == {(k, "A"): ["B"] if k >= 4 else [] for k in range(1, 7)} | {(k, "B"): ["A"] if k <= 6 else [] for k in range(4, 9)}
+    assert compared == [2]
+
+
+def test_group_changes_build_the_lists_of_a_day_once(spark):
+    df = _pts(spark, [("A", 0.0, 0.0), ("B", 0.0, 0.001)], day(2026, 3, 1))
+    lists, changes = (f(df)._jdf.queryExecution().optimizedPlan().toString() for f in (proximity.device_groups_per_day, proximity.device_group_changes))
+    assert changes.count("collect_list(other_device_id") == lists.count("collect_list(other_device_id") == 1
+
+
 def test_density_clusters_store_no_pairs(spark, monkeypatch):
     pts = [(f"d{i:02}", 0.0, i * 1e-5) for i in range(40)] + [("far", 0.0, 0.0134), ("alone", 9.0, 9.0), ("nowhere", 1.0, float("inf"))]
     stored = []
@@ -188,13 +204,3 @@ def test_density_clusters_store_no_pairs(spark, monkeypatch):
     got = {r.device_id: (r.cluster_id, r.is_core) for r in proximity.device_density_clusters(_pts(spark, pts)).collect()}
     assert got == {f"d{i:02}": ("d00", True) for i in range(40)} | {"far": ("d00", True), "alone": (None, False), "nowhere": (None, False)}
     assert max(stored) == len(pts)
-
-
-def test_positions_are_compared_once_for_all_days(spark, monkeypatch):
-    rows = [record(device_id=d, latitude=0, longitude=0, date=day(2026, 3, k)) for d, days in (("A", range(1, 7)), ("B", range(4, 9))) for k in days]
-    compared = []
-    pairs_within = proximity.pairs_within
-    monkeypatch.setattr(proximity, "pairs_within", lambda left, *a, **kw: compared.append(left.count()) or pairs_within(left, *a, **kw))
-    got = {(r.day.day, r.device_id): r.local_group for r in proximity.device_groups_per_day(traffic(spark, rows)).collect()}
-    assert got == {(k, "A"): ["B"] if k >= 4 else [] for k in range(1, 7)} | {(k, "B"): ["A"] if k <= 6 else [] for k in range(4, 9)}
-    assert compared == [2]
