@@ -15,6 +15,7 @@ from apmeter.operators import places
 from apmeter.operators.history import user_name_history
 from apmeter.operators.identity import canonical_user_names
 from apmeter.operators.places import user_places
+from apmeter.plans import landed_billing
 from apmeter.plans.closing import monthly_billing_close
 from apmeter.plans.landed_billing import bill_landed_files
 from apmeter.plans.publishing import publish_pseudonymous
@@ -121,3 +122,15 @@ def test_landed_lines_are_billed_once(spark, scratch):
         assert len(kept) == 2 and {r.record_id > 0 for r in kept} == {True, False}
         assert {r.received_at for r in kept if r.record_id < 0} == {day(2026, 3, 6)}
     assert spark.read.parquet(os.path.join(scratch, "landed", "quarantine")).select("reason").collect() == [("payment",)]
+
+
+def test_a_first_load_writes_each_day_of_records_once(spark, scratch, monkeypatch):
+    values = {"date": "2026-03-05 10:00:00", "user_id": "p_a_7", "payment": "6"}
+    lines = [("inbox/2026-03-06/a.csv", n, *((values | bad).get(src) for src, _ in SOURCE_FIELD_NAMES)) for n, bad in ((2, {}), (3, {"payment": "6,5"}))]
+    landing = spark.createDataFrame(lines, LANDING_SCHEMA)
+    replaced = []
+    replace_days = landed_billing.replace_days
+    monkeypatch.setattr(landed_billing, "replace_days", lambda rows, days, path: replaced.append(os.path.basename(path)) or replace_days(rows, days, path))
+    known = traffic(spark, [record(user_id="p_a_7", date=day(2026, 3, 5), payment=1)])
+    assert [(r.n_new, int(r.paid)) for r in bill_landed_files(landing, known, scratch).collect()] == [(1, 7)]
+    assert replaced == ["verdicts"] and read_records(spark, os.path.join(scratch, "records")).count() == 2
