@@ -158,3 +158,18 @@ def test_directory_merge_and_rerun(spark, scratch):
     assert {r.change for r in again.collect()} == {"unchanged"}
     merged = merge_user_directory(seed, canonical_user_names(t), run_time)
     assert merged.where("change = 'updated'").first().updated_at == run_time
+
+
+def test_a_run_computes_its_verdicts_once(spark, scratch, monkeypatch):
+    plans = []
+    replace_days = records.replace_days
+    monkeypatch.setattr(
+        records, "replace_days",
+        lambda rows, days, path: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or replace_days(rows, days, path),
+    )
+    money = dict(traffic_in=2, price_in=3, traffic_out=0, price_out=1)
+    row = record(user_id="p_a_7", date=day(2026, 3, 5), payment=6, **money)
+    job = records.IncrementalPaymentCheck(spark, scratch)
+    job.run(traffic(spark, [row]), day(2026, 3, 2))
+    assert [(r.user_num_id, r.payment_correct) for r in job.verdicts().collect()] == [("7", True)]
+    assert plans and not any("Aggregate" in p for p in plans)
