@@ -209,9 +209,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, part_size: int =
     nodes = written(signed.groupBy("digest").agg(F.min("row").alias("node"), *(F.min_by(c, "row").alias(c) for c in ("bands", *_TRAITS))), "texts")
     entries = nodes.select("node", *_TRAITS, F.explode("bands").alias("bucket"))
     busy = written(entries.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
-    open_entries = written(entries.join(busy, "bucket"), "entries")
-    links = written(_compare(docs, open_entries, idf, similarity, part_size), "links")
-    classes = written(connected_components(links), "classes")
+    # What grows with the table is never broadcast, so that the work grows evenly.
+    open_entries = written(entries.join(busy.hint("merge"), "bucket"), "entries")
+    classes = _compare(docs, open_entries, idf, similarity, part_size)
     named = nodes.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return signed.select("row", "doc_id", "digest").join(written(named, "named"), "digest").select("row", "doc_id", "class_id")
 
@@ -236,7 +236,7 @@ def _band_key(draws: np.ndarray, band: int) -> np.ndarray:
 
 
 def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float, part_size: int) -> DataFrame:
-    """Links ``src, dst`` between texts of ``entries(node, bucket)`` that are similar enough.
+    """Classes ``node, component`` of the texts of ``entries(node, bucket)`` that others are similar enough to.
 
     Texts whose total weights or sketches are too far apart for ``similarity``
     need no comparison, nor do texts that earlier links have put into one class.
@@ -286,7 +286,7 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float, part_s
     near &= F.col("class") != F.col("centre_class")
     near &= sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre_{c}"))) for c in _TRAITS[1:]) <= bits_apart
     packed = docs.select("row", "text").mapInArrow(pack, "node long, packed binary")
-    texts = written(packed.join(entries.select("node").distinct(), "node", "left_semi"), "candidates")
+    texts = written(packed.join(entries.select("node").distinct().hint("merge"), "node", "left_semi"), "candidates")
     known = ("node", "class", *_TRAITS)
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -295,8 +295,13 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float, part_s
         checked = left.join(right, "centre").select("node", "centre", "packed", "centre_packed").mapInArrow(verify, "node long, centre long, alike boolean")
         return written(checked.where("alike").select(F.col("node").alias("src"), F.col("centre").alias("dst")), "links")
 
-    def unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
-        classes = written(connected_components(links), "classes")
+    def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+        if links.isEmpty():
+            return classes
+        known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst")).where("src != dst")
+        return written(connected_components(known.union(links)), "classes")
+
+    def unsettled(entries: DataFrame, classes: DataFrame) -> DataFrame:
         entries = written(entries.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component"), "entries")
         mixed = entries.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed").select("bucket")
         return written(entries.join(written(mixed, "mixed"), "bucket"), "entries")
@@ -310,18 +315,21 @@ def _compare(docs: DataFrame, entries: DataFrame, idf, similarity: float, part_s
     entries = entries.withColumn("class", F.col("node"))
     links = alike(with_leads(entries, F.when(F.col("bucket") % 2 == 0, -F.col("node")).otherwise(F.col("node"))))
     # The original of many copies is linked to most of the first centres, while the copies may be unlike each other.
+    classes = written(connected_components(links), "classes")
     degrees = written(links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("degree")), "degrees")
-    entries = written(unsettled(entries, links).join(degrees, "node", "left").fillna(0, ["degree"]), "entries")
-    links = links.union(alike(with_leads(entries, F.struct("degree", "node"))))
+    entries = written(unsettled(entries, classes).join(degrees, "node", "left").fillna(0, ["degree"]), "entries")
+    classes = joined(classes, alike(with_leads(entries, F.struct("degree", "node"))))
 
     # Texts that still share a bucket across classes are all compared: first the likeliest pair of any two
     # classes, which joins most of them, then every pair left.
-    left = written(unsettled(entries, links).select("bucket", "node", *_TRAITS, "class"), "left")
+    left = written(unsettled(entries, classes).select("bucket", "node", *_TRAITS, "class"), "left")
     described = written(texts.join(written(left.select("node").distinct(), "nodes"), "node", "left_semi").mapInArrow(describe, "node long, weight double, parity binary"), "described")
     for one_each in (True, False):
-        entries = left if one_each else unsettled(left, links)
-        links = links.union(alike(_open_pairs(entries.select("bucket", "node", "class"), described, similarity, one_each, part_size)))
-    return links
+        entries = left if one_each else unsettled(left, classes)
+        if entries.isEmpty():
+            break
+        classes = joined(classes, alike(_open_pairs(entries.select("bucket", "node", "class"), described, similarity, one_each, part_size)))
+    return classes
 
 
 def _open_pairs(entries: DataFrame, texts: DataFrame, similarity: float, one_each: bool, part_size: int) -> DataFrame:

@@ -5,6 +5,8 @@ small-star step does the same with its smaller neighbours.  Each pair of steps
 keeps the components and shortens their paths, so that even a long chain is a
 star around its smallest node after a number of rounds that grows with the
 logarithm of its length.  Every step's edges go to the shared checkpoint folder.
+The neighbours counted for a round show whether only stars are left, so that
+links which are stars from the start cost no round at all.
 """
 
 from __future__ import annotations
@@ -23,29 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a node to itself only makes the node known.  Nulls are left out.
     """
     edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    nodes = written(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "nodes")
-    links = written(_downward(edges.select("src", "dst")), "links")
-    before = None
-    while (now := _fingerprint(links)) != before:
-        before = now
+    edges = written(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")), "edges")
+    links = edges.where("src != dst")
+    while True:
         both = links.union(links.select("dst", "src"))
-        lowest = written(both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low")), "lowest")
-        large = both.join(lowest, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        links = written(_downward(large), "links")
+        around = written(both.groupBy("src").agg(F.min("dst").alias("low"), F.max("dst").alias("high")), "neighbours")
+        # In a star, a node with a smaller neighbour has no other.
+        if around.where("low < src and low < high").isEmpty():
+            break
+        large = both.join(around.select("src", F.least("src", "low").alias("low")), "src").where(F.col("dst") > F.col("src"))
+        links = written(large.select(F.col("dst").alias("src"), F.col("low").alias("dst")), "links")
         lowest = written(links.groupBy("src").agg(F.min("dst").alias("low")), "lowest")
-        small = links.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        links = written(_downward(small.union(lowest.select("src", "low"))), "links")
-    roots = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    """Distinct links from the larger to the smaller node."""
-    return links.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
-
-
-def _fingerprint(links: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    low = F.xxhash64("src", "dst").bitwiseAND(F.lit((1 << 32) - 1))
-    high = F.shiftrightunsigned(F.xxhash64("dst", "src"), 32)
-    return tuple(links.agg(F.count("*"), F.sum(low), F.sum(high)).first())
+        small = links.join(lowest, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        links = written(small.union(lowest.select("src", "low")).distinct(), "links")
+    found = around.select(F.col("src").alias("node"), F.least("src", "low").alias("component"))
+    own = edges.where("src = dst").select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return found if own.isEmpty() else found.union(own).groupBy("node").agg(F.min("component").alias("component"))
