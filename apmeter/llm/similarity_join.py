@@ -172,7 +172,8 @@ def similar_components(docs: DataFrame, percent: int = 80, part_size: int = PART
             columns = [pa.array(np.fromiter(map(len, sets), np.int32, len(sets))), pa.array(central, pa.float64()), pa.array([sketch(s, threshold) for s in sets], pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["node"], batch["text"], *columns], ["node", "text", "n", "central", "sketch"])
 
-    candidates = texts.join(written(entries.select("node").distinct(), "nodes"), "node", "left_semi").select("node", "text")
+    nodes = written(entries.select("node").distinct(), "nodes").hint("merge")  # grows with the table, so it is never broadcast
+    candidates = texts.join(nodes, "node", "left_semi").select("node", "text")
     candidates = written(candidates.mapInArrow(describe, "node long, text string, n int, central double, sketch binary"), "candidates")
     links = _links(entries, candidates, threshold, part_size)
     classes = written(connected_components(links), "components")

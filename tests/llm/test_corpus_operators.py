@@ -20,11 +20,13 @@ from apmeter.llm import (
     near_dedup,
     quality,
     sharding,
+    similarity_join,
     substring_dedup,
     tokenization,
     toxicity,
     warc,
 )
+from apmeter.plans.storage import written
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "sun", "ve", "dor") for b in ("ra", "nel", "ti", "go", "sh", "ple", "um")]
 
@@ -283,3 +285,20 @@ def test_languages_are_told_apart(spark):
     profiles = language_id.language_profiles(docs)
     odd = spark.createDataFrame([("the garden and the man", "x"), ("der garten und das haus", "x"), (None, "x"), ("12 !?", "x")], "text string, score string")
     assert [r.lang_pred for r in language_id.with_language(odd, profiles).collect()] == ["en", "de", "und", "und"]
+
+
+def test_work_on_candidates_grows_evenly(spark, monkeypatch):
+    """A side that grows with the table is not broadcast while it is small, or larger tables would take another way."""
+    plans: dict[str, str] = {}
+
+    def noted(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return written(df, name)
+
+    text = " ".join(f"w{i}" for i in range(60))  # made up for the test
+    docs = spark.createDataFrame([(i, i, f"{text} end{i}") for i in range(4)], "row long, doc_id long, text string")
+    for module, run in ((near_dedup, near_dedup.duplicate_classes), (similarity_join, similarity_join.similar_components)):
+        plans.clear()
+        monkeypatch.setattr(module, "written", noted)
+        assert {r[-1] for r in run(docs if module is near_dedup else docs.select("doc_id", "text")).collect()} == {0}
+        assert "SortMergeJoin" in plans["candidates"] and "BroadcastHashJoin" not in plans["candidates"]
