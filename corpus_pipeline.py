@@ -52,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     rows = _numbered(docs)
     classes = duplicate_classes(rows.select("row", "doc.doc_id", "doc.text"))
     first = written(classes.where("row = class_id").select("row"), "first-of-class")
-    return rows.join(first, "row").select("doc.*")
+    return rows.join(first.hint("merge"), "row").select("doc.*")  # grows with the table, so it is never broadcast
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
